@@ -26,7 +26,7 @@ LENIENT_FORMS = ("source", "us_24h", "iso_timestamp", "us_date", "iso_date")
 
 
 def _part(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).cast("int")
+    return F.regexp_extract(c, pattern, i).try_cast("int")
 
 
 def _make(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:

@@ -3,6 +3,8 @@ de-duplication."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,13 +53,15 @@ def fill_values(df: DataFrame, strategies: dict) -> dict:
     try:
         mode_cols = [c for c, s in strategies.items() if s == "mode"]
         median_cols = [c for c, s in strategies.items() if s == "median"]
+        parts = []
         if mode_cols:
-            for r in modes_from_histogram(hist.where(F.col("column").isin(mode_cols))).collect():
-                out[r["column"]] = r["value"]
+            parts.append(modes_from_histogram(hist.where(F.col("column").isin(mode_cols))).select("column", "value"))
         if median_cols:
             h = hist.where(F.col("column").isin(median_cols))
-            for r in quantiles_from_histogram(h, median_cols, [0.5]).collect():
-                out[r["column"]] = r["value"]
+            parts.append(quantiles_from_histogram(h, median_cols, [0.5]).select("column", "value"))
+        # One job returns every statistic (a row per column).
+        for r in reduce(DataFrame.unionByName, parts).collect():
+            out[r["column"]] = r["value"]
     finally:
         hist.unpersist()
     return out

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starling.functions.numbers import whole_number_to_long
 from starling.operators.cleaning import require_non_empty
 from starling.operators.keys import number_rows
+from starling.session import WIDE_PLAN_SETTINGS, session_conf
 from starling.sources.tables import append, overwrite, table_exists
 
 # Dimensions with at most this many members are broadcast into the fact join;
@@ -133,7 +134,8 @@ def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarS
         appended[dim.name] = merge_dimension(spark, clean, dim, f"{model_dir}/{dim.name}")
     dims = {d.name: spark.read.parquet(f"{model_dir}/{d.name}") for d in spec.dimensions}
     fact = build_fact(clean, dims, spec)
-    overwrite(fact, f"{model_dir}/{spec.fact}")
+    with session_conf(spark, WIDE_PLAN_SETTINGS):
+        overwrite(fact, f"{model_dir}/{spec.fact}")
     rows = [(d.name, spark.read.parquet(f"{model_dir}/{d.name}").count(), appended[d.name]) for d in spec.dimensions]
     rows.append((spec.fact, spark.read.parquet(f"{model_dir}/{spec.fact}").count(), 0))
     return spark.createDataFrame(rows, "table string, rows bigint, new_members bigint")

@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "starling", shuffle_
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
+         .config("spark.driver.memory", "4g")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false"))
     for k, v in (extra or {}).items():
@@ -72,3 +73,31 @@ def utc(spark: SparkSession) -> SparkSession:
     but date parts of zoned timestamps then agree everywhere."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
+
+
+class session_conf:
+    """Temporarily set session settings for the plans run inside the block,
+    restoring the previous values afterwards."""
+
+    def __init__(self, spark: SparkSession, settings: dict):
+        self.spark, self.settings, self.saved = spark, settings, {}
+
+    def __enter__(self):
+        for k, v in self.settings.items():
+            self.saved[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self.spark
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
+
+
+# Inferring filters from constraints is exponential in the number of aliased
+# expressions; wide star plans (five null-safe joins feeding a numbering)
+# spend seconds in it for no useful filter.
+WIDE_PLAN_SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
