@@ -98,3 +98,61 @@ def raw_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = r.agg(*[F.count_if(c).alias(n) for n, c in rules.items()])
     return agg.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("violations")) for n in rules])).alias("x")).select("x.*")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over ``crash_reports`` stating what each audit returns.
+
+_SRC = ", ".join(cs.SOURCE_COLUMNS)
+_LINES = "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no) AS rn FROM crash_reports) WHERE rn = 1)"
+
+REDELIVERED_LINES_SQL = """
+SELECT source_file, line_no, count(*) AS copies FROM crash_reports GROUP BY 1, 2 HAVING count(*) > 1"""
+
+DUPLICATE_GROUPS_SQL = f"""
+SELECT source_file, line_no, first_source_file, first_line_no FROM (
+  SELECT source_file, line_no,
+         first_value(source_file) OVER w AS first_source_file, first_value(line_no) OVER w AS first_line_no,
+         row_number() OVER w AS k
+  FROM {_LINES}
+  WINDOW w AS (PARTITION BY {_SRC} ORDER BY source_file, line_no))
+WHERE k > 1"""
+
+FILE_LOAD_AUDIT_SQL = f"""
+SELECT source_file, count(DISTINCT line_no) AS lines, count(*) AS landed_rows,
+       count(*) - count(DISTINCT line_no) AS repeated_rows,
+       (SELECT count(*) FROM {_LINES} l WHERE l.source_file = r.source_file AND l.crash_date IS NULL) AS null_dates,
+       min(crash_date) AS first_crash, max(crash_date) AS last_crash
+FROM crash_reports r GROUP BY source_file"""
+
+LATE_REPORTS_BY_DELIVERY_SQL = f"""
+SELECT source_file, count(*) AS rows, count(crash_date) AS dated_rows,
+       count(*) FILTER (WHERE crash_date < start) AS late_rows,
+       CAST(max(date_diff('microsecond', crash_date, start) // 86400000000) FILTER (WHERE crash_date < start) AS INTEGER)
+         AS max_lag_days
+FROM (SELECT *, make_timestamp(CAST(regexp_extract(source_file, '_([0-9]{{4}})_([0-9]{{2}})_', 1) AS BIGINT),
+                               CAST(regexp_extract(source_file, '_([0-9]{{4}})_([0-9]{{2}})_', 2) AS BIGINT), 1, 0, 0, 0)
+                AS start FROM {_LINES})
+GROUP BY source_file"""
+
+RAW_CONSISTENCY_CHECK_SQL = f"""
+WITH l AS {_LINES}
+SELECT 'hour' AS rule, count(*) FILTER (WHERE crash_date IS NOT NULL AND crash_hour IS NOT NULL
+                                        AND hour(crash_date) <> crash_hour) AS violations FROM l
+UNION ALL SELECT 'month', count(*) FILTER (WHERE crash_date IS NOT NULL AND crash_month IS NOT NULL
+                                          AND month(crash_date) <> crash_month) FROM l
+UNION ALL SELECT 'day_of_week', count(*) FILTER (WHERE crash_date IS NOT NULL AND crash_day_of_week IS NOT NULL
+                                                AND dayofweek(crash_date) + 1 <> crash_day_of_week) FROM l
+UNION ALL SELECT 'range', count(*) FILTER (WHERE crash_hour IS NOT NULL AND crash_month IS NOT NULL
+     AND crash_day_of_week IS NOT NULL AND (crash_hour NOT BETWEEN 0 AND 23 OR crash_month NOT BETWEEN 1 AND 12
+     OR crash_day_of_week NOT BETWEEN 1 AND 7)) FROM l
+UNION ALL SELECT 'injury_total', count(*) FILTER (WHERE injuries_total IS NOT NULL AND injuries_fatal IS NOT NULL
+     AND injuries_incapacitating IS NOT NULL AND injuries_non_incapacitating IS NOT NULL
+     AND injuries_reported_not_evident IS NOT NULL AND injuries_total <> injuries_fatal + injuries_incapacitating
+     + injuries_non_incapacitating + injuries_reported_not_evident) FROM l
+UNION ALL SELECT 'severity', count(*) FILTER (WHERE most_severe_injury IS NOT NULL AND injuries_fatal IS NOT NULL
+     AND injuries_incapacitating IS NOT NULL AND injuries_non_incapacitating IS NOT NULL
+     AND injuries_reported_not_evident IS NOT NULL AND most_severe_injury <> CASE
+       WHEN injuries_fatal > 0 THEN 'FATAL' WHEN injuries_incapacitating > 0 THEN 'INCAPACITATING'
+       WHEN injuries_non_incapacitating > 0 THEN 'NON-INCAPACITATING'
+       WHEN injuries_reported_not_evident > 0 THEN 'POSSIBLE INJURY' ELSE 'NO INJURY INDICATED' END) FROM l"""

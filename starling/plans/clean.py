@@ -156,3 +156,17 @@ SELECT traffic_control_device, weather_condition, lighting_condition, first_cras
   crash_day_of_week, crash_month, crash_year, crash_day_of_month, damage_min, damage_max
 FROM deduped
 """
+
+CLEAN_ROWS_KEEP_ROWS_SQL = f"""
+WITH parsed AS ({PARSED_DAMAGE_SQL}),
+fills AS ({DAMAGE_FILL_VALUES_SQL})
+SELECT source_file, line_no, traffic_control_device, weather_condition, lighting_condition, first_crash_type,
+  trafficway_type, alignment, roadway_surface_cond, road_defect, crash_type, intersection_related_i,
+  prim_contributory_cause, num_units, most_severe_injury, injuries_total, injuries_fatal, injuries_incapacitating,
+  injuries_non_incapacitating, injuries_reported_not_evident, injuries_no_indication, crash_hour,
+  crash_day_of_week, crash_month, CAST(year(crash_date) AS INTEGER) AS crash_year,
+  CAST(day(crash_date) AS INTEGER) AS crash_day_of_month,
+  coalesce(damage_min, (SELECT mode_min FROM fills)) AS damage_min,
+  coalesce(damage_max, (SELECT median_max FROM fills)) AS damage_max
+FROM parsed
+"""

@@ -167,3 +167,10 @@ def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite(raw_reports(spark, data_dir), target)
     merge_deliveries(spark, target, raw_from_lines(csv_lines(spark, data_dir)))
     return spark.read.parquet(target).dropDuplicates(["source_file", "line_no"])
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# The guard over the given raw table: it has rows, so nothing is loaded.
+GUARDED_LANDING_SQL = """
+SELECT CASE WHEN count(*) > 0 THEN 'skipped' ELSE 'loaded' END AS action, count(*) AS target_rows FROM crash_reports"""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from starling.operators.star import load_star as load_into
 from starling.plans import crash_schema as cs
-from starling.plans.clean import clean_frame
+from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame
 from starling.plans.ingest import load_raw_if_empty, raw_from_lines
 from starling.plans.inputs import csv_lines, raw_reports_path
-from starling.plans.star_load import STAR, ensure_star_tables, seed_previous_dimensions
+from starling.plans.star_load import LOAD_STAR_INCREMENTAL_SQL, STAR, ensure_star_tables, seed_previous_dimensions
 from starling.session import run_dir
 from starling.sources.json_records import read_json_records, write_json_records
 from starling.sources.tables import overwrite, overwrite_partitions
@@ -63,3 +63,17 @@ def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     seed_previous_dimensions(spark, data_dir, f"{base}/model")
     rows = run_daily_chain(spark, data_dir, raw_reports_path(data_dir), base)
     return spark.createDataFrame(rows, "table string, rows bigint")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+EXPORTED_CLEAN_ROWS_SQL = CLEAN_ROWS_SQL
+
+CLEAN_ROWS_PER_YEAR_SQL = f"""
+SELECT crash_year, count(*) AS rows FROM ({CLEAN_ROWS_SQL}) GROUP BY crash_year"""
+
+DAILY_RUN_COUNTS_SQL = f"""
+SELECT 'raw' AS "table", count(*) AS rows FROM crash_reports
+UNION ALL SELECT 'clean', count(*) FROM ({CLEAN_ROWS_SQL})
+UNION ALL SELECT "table", rows FROM ({LOAD_STAR_INCREMENTAL_SQL})"""

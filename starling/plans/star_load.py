@@ -19,7 +19,7 @@ from starling.operators.profiling import single_row
 from starling.operators.star import (Dimension, build_dimension, build_fact, denormalize, load_star as load_into,
                                      null_safe_on, sized_broadcast)
 from starling.plans import crash_schema as cs
-from starling.plans.clean import clean_frame
+from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame
 from starling.plans.inputs import previous_dimension
 from starling.session import run_dir
 from starling.sources.tables import overwrite, table_exists
@@ -220,3 +220,68 @@ def star_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return one.select(
         "clean_rows", "fact_rows", F.col("repeated_ids").cast("bigint"), F.col("orphan_keys").cast("bigint"),
         F.col("mismatched_rows").cast("bigint"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the star jobs return wherever the result does not
+# depend on which surrogate number a member or row receives.
+
+
+_CLEAN = f"WITH clean AS ({CLEAN_ROWS_SQL})"
+
+
+def _cols(d: Dimension) -> str:
+    return ", ".join(d.attributes)
+
+
+def _text_list(d: Dimension, alias: str = "") -> str:
+    p = f"{alias}." if alias else ""
+    return "[" + ", ".join(f"CAST({p}{a} AS VARCHAR)" for a in d.attributes) + "]"
+
+
+def _null_safe(d: Dimension, a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in d.attributes)
+
+
+LOAD_STAR_SQL = f"""{_CLEAN}
+""" + "\nUNION ALL\n".join(
+    [f"SELECT '{d.name}' AS \"table\", count(*) AS rows FROM (SELECT DISTINCT {_cols(d)} FROM clean)"
+     for d in STAR.dimensions] + [f"SELECT '{STAR.fact}', count(*) FROM clean"])
+
+_NEW_MEMBERS = {d.name: f"""(SELECT * FROM (SELECT {_cols(d)}, count(*) AS clean_rows FROM clean GROUP BY {_cols(d)}) c
+  WHERE NOT EXISTS (SELECT 1 FROM prev_{d.name} p WHERE {_null_safe(d, 'p', 'c')}))""" for d in STAR.dimensions}
+
+LOAD_STAR_INCREMENTAL_SQL = f"""{_CLEAN}
+""" + "\nUNION ALL\n".join(
+    [f"SELECT '{d.name}' AS \"table\", (SELECT count(*) FROM prev_{d.name}) + (SELECT count(*) FROM {_NEW_MEMBERS[d.name]}) "
+     f"AS rows, (SELECT count(*) FROM {_NEW_MEMBERS[d.name]}) AS new_members" for d in STAR.dimensions]
+    + [f"SELECT '{STAR.fact}', count(*), 0 FROM clean"])
+
+NEW_DIMENSION_MEMBERS_SQL = f"""{_CLEAN}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{d.name}' AS dimension, {_text_list(d, 'm')} AS attributes, m.clean_rows FROM {_NEW_MEMBERS[d.name]} m"
+    for d in STAR.dimensions)
+
+PREV_DIM_KEY_CHECK_SQL = f"""{_CLEAN}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{d.name}' AS dimension, (SELECT count(*) FROM prev_{d.name}) AS members,
+  (SELECT count(*) - count(DISTINCT {d.key}) FROM prev_{d.name}) AS repeated_ids,
+  (SELECT count(*) FROM prev_{d.name}) - (SELECT count(*) FROM (SELECT DISTINCT {_cols(d)} FROM prev_{d.name})) AS repeated_members,
+  (SELECT count(*) FROM clean c WHERE NOT EXISTS (SELECT 1 FROM prev_{d.name} p WHERE {_null_safe(d, 'p', 'c')})) AS unresolved_rows,
+  (SELECT count(*) FROM clean c WHERE (SELECT count(*) FROM prev_{d.name} p WHERE {_null_safe(d, 'p', 'c')}) >= 2) AS ambiguous_rows"""
+    for d in STAR.dimensions)
+
+NULL_KEY_ROWS_SQL = f"""{_CLEAN}
+""" + "\nUNION ALL\n".join(
+    [f"SELECT '{d.name}' AS dimension, count(*) FILTER (WHERE {' OR '.join(a + ' IS NULL' for a in d.attributes)}) AS rows FROM clean"
+     for d in STAR.dimensions]
+    + ["SELECT 'any', count(*) FILTER (WHERE " + " OR ".join(
+        a + " IS NULL" for d in STAR.dimensions for a in d.attributes) + ") FROM clean"])
+
+STAR_ROUNDTRIP_CHECK_SQL = f"""{_CLEAN}
+SELECT count(*) AS clean_rows, count(*) AS fact_rows, 0 AS repeated_ids, 0 AS orphan_keys, 0 AS mismatched_rows FROM clean"""
+
+CRASHES_BY_YEAR_WEATHER_SQL = f"""{_CLEAN}
+SELECT crash_year, weather_condition, count(*) AS crashes, sum(injuries_total) AS injuries,
+       avg(damage_min) AS avg_damage_min
+FROM clean GROUP BY crash_year, weather_condition"""
