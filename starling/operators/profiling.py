@@ -124,26 +124,30 @@ def distinct_counts(df: DataFrame, columns) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     """(col_a, col_b, n, r) for every ordered pair, each column with itself too:
     n rows where both are present, Pearson r over them; r is null when n < 2 or
-    either column is constant there. One triangle is computed and mirrored."""
+    either column is constant there. Each row is stacked into one record per
+    unordered pair and the co-moments are aggregated per pair (a handful of
+    aggregates over a few dozen groups, combined map-side); the triangle is
+    then mirrored."""
     columns = list(columns)
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    x = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
-    for i, j in pairs:
-        a, b = x[columns[i]], x[columns[j]]
-        aggs += [F.regr_count(a, b).alias(f"n_{i}_{j}"), F.regr_sxy(a, b).alias(f"sxy_{i}_{j}"),
-                 F.regr_sxx(a, b).alias(f"sxx_{i}_{j}"), F.regr_syy(a, b).alias(f"syy_{i}_{j}")]
-    one = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n = F.col(f"n_{i}_{j}")
-        sxy, sb, sa = F.col(f"sxy_{i}_{j}"), F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
-        ok = (n >= 2) & (sa > 0) & (sb > 0)
-        r = F.when(ok, F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sa * sb))))
-        for a, b in {(columns[i], columns[j]), (columns[j], columns[i])}:
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    n.cast("bigint").alias("n"), r.cast("double").alias("r")))
-    return one.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    x = [F.col(c).cast("double") for c in columns]
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("a"), x[j].alias("b")) for i, j in pairs
+    ])).alias("p")).select("p.*")
+    moments = stacked.groupBy("i", "j").agg(
+        F.regr_count("a", "b").alias("n"), F.regr_sxy("a", "b").alias("sxy"),
+        F.regr_syy("a", "b").alias("saa"), F.regr_sxx("a", "b").alias("sbb"))
+    ok = (F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0)
+    r = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("saa") * F.col("sbb"))))))
+    names = F.array(*[F.lit(c) for c in columns])
+    forward = F.struct(F.col("i").alias("x"), F.col("j").alias("y"))
+    backward = F.struct(F.col("j").alias("x"), F.col("i").alias("y"))
+    # The diagonal appears once; off-diagonal pairs in both orders.
+    orders = F.when(F.col("i") == F.col("j"), F.array(forward)).otherwise(F.array(forward, backward))
+    both = moments.select(F.col("n").cast("bigint").alias("n"), r.cast("double").alias("r"), F.explode(orders).alias("o"))
+    return both.select(F.element_at(names, F.col("o.x") + 1).alias("col_a"),
+                       F.element_at(names, F.col("o.y") + 1).alias("col_b"), "n", "r")
 
 
 def _box(df: DataFrame, columns) -> tuple:

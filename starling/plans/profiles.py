@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from starling.functions.text import normalize_text
 from starling.operators import profiling as prof
 from starling.operators import sketches
-from starling.operators.cleaning import fill_values
 from starling.plans import crash_schema as cs
 from starling.plans.clean import CLEAN_ROWS_SQL, EDGE_WS_SQL, PARSED_DAMAGE_SQL
-from starling.plans.clean import DAMAGE_FILLS, clean_frame, clean_records_keep_rows, parse_damage, parsed_before_imputation
+from starling.plans.clean import DamageParser, clean_frame, clean_records_keep_rows, damage_bands, parsed_before_imputation
 from starling.plans.inputs import csv_lines, previous_dimension, raw_reports
 from starling.plans.ingest import N_FIELDS, field
 from starling.functions.dates import is_source_format, parse_timestamp_lenient
@@ -89,7 +88,8 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _damage_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_damage(raw_reports(spark, data_dir).select("damage"))
+    raw = raw_reports(spark, data_dir).select("damage")
+    return DamageParser(raw).attach(raw)
 
 
 def damage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +104,7 @@ def damage_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damage_label_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw damage label with its frequency and parsed bounds."""
-    labels = raw_reports(spark, data_dir).groupBy("damage").agg(F.count(F.lit(1)).alias("rows"))
-    return parse_damage(labels).select("damage", "rows", "damage_min", "damage_max")
+    return damage_bands(raw_reports(spark, data_dir))
 
 
 def weather_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +116,10 @@ def weather_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damage_imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damage fill values and how many rows each fills."""
-    parsed = _damage_bounds(spark, data_dir)
-    values = fill_values(parsed, DAMAGE_FILLS)
+    raw = raw_reports(spark, data_dir).select("damage")
+    parser = DamageParser(raw)
+    parsed = parser.attach(raw)
+    values = parser.fill_values(parsed)
     filled = parsed.agg(F.count_if(F.col("damage_min").isNull()).alias("filled_min"),
                         F.count_if(F.col("damage_max").isNull()).alias("filled_max"))
     return filled.select(F.lit(values["damage_min"]).cast("double").alias("mode_min"),
