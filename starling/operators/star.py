@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starling.functions.numbers import whole_number_to_long
 from starling.operators.cleaning import require_non_empty
 from starling.operators.keys import number_rows
-from starling.session import WIDE_PLAN_SETTINGS, session_conf
+from starling.session import WIDE_PLAN_SETTINGS, ensure_checkpoint_dir, session_conf
 from starling.sources.tables import append, overwrite, table_exists
 
 # Dimensions with at most this many members are broadcast into the fact join;
@@ -55,10 +55,12 @@ def null_safe_on(left: DataFrame, right: DataFrame, columns) -> list:
     return [left[c].eqNullSafe(right[c]) for c in columns]
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the
-    join strategy to the planner (sort-merge, or a runtime switch by AQE)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when a count proves it small (``known_rows`` when the
+    caller already holds an upper bound); otherwise leave the join strategy to the
+    planner (sort-merge, or a runtime switch by adaptive execution)."""
+    rows = known_rows if known_rows is not None else df.count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def build_dimension(df: DataFrame, dim: Dimension) -> DataFrame:
@@ -76,14 +78,14 @@ def resolution_table(dim_table: DataFrame, dim: Dimension) -> DataFrame:
     return dim_table.groupBy(*dim.attributes).agg(F.min(dim.key).alias(dim.key))
 
 
-def new_members(df: DataFrame, dim_table: DataFrame, dim: Dimension) -> DataFrame:
+def new_members(df: DataFrame, dim_table: DataFrame, dim: Dimension, dim_rows: int | None = None) -> DataFrame:
     """Attribute tuples of ``df`` that ``dim_table`` lacks (null-safe, text exact)."""
     members = build_dimension(df, dim)
-    existing = sized_broadcast(dim_table.select(*dim.attributes).distinct())
+    existing = sized_broadcast(dim_table.select(*dim.attributes).distinct(), known_rows=dim_rows)
     return members.join(existing, null_safe_on(members, existing, dim.attributes), "left_anti")
 
 
-def resolve_keys(df: DataFrame, dim_tables: dict, spec: StarSpec) -> DataFrame:
+def resolve_keys(df: DataFrame, dim_tables: dict, spec: StarSpec, dim_rows: dict | None = None) -> DataFrame:
     """Add each dimension's key to every row by an inner, null-safe equi-join on
     its attributes. Every row finds exactly one member when the dimensions were
     built from ``df``, so no row is lost or repeated."""
@@ -91,7 +93,7 @@ def resolve_keys(df: DataFrame, dim_tables: dict, spec: StarSpec) -> DataFrame:
     for dim in spec.dimensions:
         res = resolution_table(dim_tables[dim.name], dim)
         renamed = res.select(F.col(dim.key), *[F.col(a).alias(f"__d_{a}") for a in dim.attributes])
-        right = sized_broadcast(renamed)
+        right = sized_broadcast(renamed, known_rows=(dim_rows or {}).get(dim.name))
         cond = [out[a].eqNullSafe(right[f"__d_{a}"]) for a in dim.attributes]
         out = out.join(right, cond, "inner").drop(*[f"__d_{a}" for a in dim.attributes])
     return out
@@ -109,19 +111,21 @@ def project_fact(df: DataFrame, spec: StarSpec) -> DataFrame:
     return df.select(*exprs)
 
 
-def merge_dimension(spark: SparkSession, df: DataFrame, dim: Dimension, path: str) -> int:
+def merge_dimension(spark: SparkSession, df: DataFrame, dim: Dimension, path: str) -> tuple:
     """Append the tuples of ``df`` that the dimension at ``path`` lacks, with ids
-    above its largest id; create it (ids from 1) when absent. Returns the number
-    of members appended."""
+    above its largest id; create it (ids from 1) when absent. Returns (members
+    appended, members after)."""
     if table_exists(spark, path):
         current = spark.read.parquet(path)
-        max_id = current.agg(F.max(dim.key)).first()[0] or 0
-        fresh = number_members(new_members(df, current, dim), dim, first_id=max_id + 1)
-        before = current.count()
+        stats = current.agg(F.max(dim.key).alias("m"), F.count(F.lit(1)).alias("n")).first()
+        max_id, before = stats["m"] or 0, stats["n"]
+        fresh = number_members(new_members(df, current, dim, dim_rows=before), dim, first_id=max_id + 1)
         append(fresh, path)
-        return spark.read.parquet(path).count() - before
+        after = spark.read.parquet(path).count()
+        return after - before, after
     overwrite(number_members(build_dimension(df, dim), dim), path)
-    return spark.read.parquet(path).count()
+    after = spark.read.parquet(path).count()
+    return after, after
 
 
 def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarSpec) -> DataFrame:
@@ -129,21 +133,27 @@ def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarS
     then rewrite the fact. Raises before any write when ``clean`` is empty.
     Returns (table, rows, new_members) for the dimensions and the fact."""
     require_non_empty(clean, "clean table")
-    appended = {}
+    appended, sizes = {}, {}
     for dim in spec.dimensions:
-        appended[dim.name] = merge_dimension(spark, clean, dim, f"{model_dir}/{dim.name}")
+        appended[dim.name], sizes[dim.name] = merge_dimension(spark, clean, dim, f"{model_dir}/{dim.name}")
     dims = {d.name: spark.read.parquet(f"{model_dir}/{d.name}") for d in spec.dimensions}
-    fact = build_fact(clean, dims, spec)
+    fact = build_fact(clean, dims, spec, sizes)
     with session_conf(spark, WIDE_PLAN_SETTINGS):
         overwrite(fact, f"{model_dir}/{spec.fact}")
-    rows = [(d.name, spark.read.parquet(f"{model_dir}/{d.name}").count(), appended[d.name]) for d in spec.dimensions]
+    rows = [(d.name, sizes[d.name], appended[d.name]) for d in spec.dimensions]
     rows.append((spec.fact, spark.read.parquet(f"{model_dir}/{spec.fact}").count(), 0))
     return spark.createDataFrame(rows, "table string, rows bigint, new_members bigint")
 
 
-def build_fact(clean: DataFrame, dim_tables: dict, spec: StarSpec) -> DataFrame:
+def build_fact(clean: DataFrame, dim_tables: dict, spec: StarSpec, dim_rows: dict | None = None) -> DataFrame:
     """Fact rows: one per clean row, keys resolved, columns projected, ids 1..n."""
-    projected = project_fact(resolve_keys(clean, dim_tables, spec), spec)
+    projected = project_fact(resolve_keys(clean, dim_tables, spec, dim_rows), spec)
+    # Numbering reads its input several times (histogram, bucket sizes, expansion);
+    # a reliable checkpoint in the shared checkpoint folder keeps the five joins
+    # from being recomputed and cuts the lineage of the long plan.
+    ensure_checkpoint_dir(clean.sparkSession)
+    with session_conf(clean.sparkSession, WIDE_PLAN_SETTINGS):
+        projected = projected.checkpoint(eager=True)
     numbered = number_rows(projected, spec.fact_id)
     return numbered.select(spec.fact_id, *[n for n, _ in spec.fact_columns])
 
