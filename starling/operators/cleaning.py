@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starling.operators.quantiles import histogram, modes_from_histogram, quantiles_from_histogram
+from starling.operators.quantiles import exact_quantiles, histogram, modes_from_histogram
 
 
 class EmptyInputError(ValueError):
@@ -47,9 +47,9 @@ def fill_values(df: DataFrame, strategies: dict) -> dict:
     out = {c: None for c in strategies}
     if not strategies:
         return out
-    # One pass over the table builds every column's histogram; the statistics
-    # are then read off these (small) histograms.
-    hist = histogram(df, list(strategies)).persist()
+    # Modes come from a histogram built with a map-side combine; medians from
+    # the exact bucketed selection. One job returns every statistic.
+    hist = histogram(df, [c for c, s in strategies.items() if s == "mode"] or list(strategies)).persist()
     try:
         mode_cols = [c for c, s in strategies.items() if s == "mode"]
         median_cols = [c for c, s in strategies.items() if s == "median"]
@@ -57,8 +57,7 @@ def fill_values(df: DataFrame, strategies: dict) -> dict:
         if mode_cols:
             parts.append(modes_from_histogram(hist.where(F.col("column").isin(mode_cols))).select("column", "value"))
         if median_cols:
-            h = hist.where(F.col("column").isin(median_cols))
-            parts.append(quantiles_from_histogram(h, median_cols, [0.5]).select("column", "value"))
+            parts.append(exact_quantiles(df, median_cols, [0.5]).select("column", "value"))
         # One job returns every statistic (a row per column).
         for r in reduce(DataFrame.unionByName, parts).collect():
             out[r["column"]] = r["value"]

@@ -1,17 +1,23 @@
 """Exact order statistics from distributed histograms.
 
-A column's values are first reduced to a histogram (value, count) with a
-map-side combine, so repeated values - however hot - cost one record each.
-Cumulative counts are then taken per column over its distinct values, and the
-requested ranks are located with a join against a small table of targets
-(columns x probabilities). Nothing table-sized reaches the driver.
+A column's values are reduced to a histogram (value, count) with a map-side
+combine, so repeated values - however hot - cost one record each. For exact
+quantiles the values are also split into ordered ranges (from sketch
+quantiles); exact counts per range locate each requested rank, and only the
+ranges holding one are sorted. Ranks are located with joins against a small
+table of targets (columns x probabilities). Nothing table-sized reaches the
+driver or a single task.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Value ranges per column used by the exact selection.
+SELECTION_BUCKETS = 256
+
 
 def long_format(df: DataFrame, columns, value_type: str = "double") -> DataFrame:
     """(column, value) rows for the listed columns, nulls and NaN removed."""
@@ -29,42 +35,71 @@ def histogram(df: DataFrame, columns, value_type: str = "double") -> DataFrame:
     return long_format(df, columns, value_type).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def cumulative(hist: DataFrame) -> DataFrame:
-    """Add ``cum_before`` and ``cum``: rows with a smaller value, and with a
-    value at most this one, per column."""
-    w = Window.partitionBy("column").orderBy("value")
-    return (hist.withColumn("cum", F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("cum_before", F.col("cum") - F.col("count")))
-
-
-def exact_quantiles(df: DataFrame, columns, probs, value_type: str = "double") -> DataFrame:
+def exact_quantiles(df: DataFrame, columns, probs, value_type: str = "double",
+                    buckets: int = SELECTION_BUCKETS) -> DataFrame:
     """Quantiles by linear interpolation: for n sorted non-null values the
     p-quantile sits at position (n-1)p, between the values at the two
     neighbouring ranks. Returns (column, p, value); no rows for a column
-    without values."""
-    return quantiles_from_histogram(histogram(df, columns, value_type), columns, probs)
-
-
-def quantiles_from_histogram(hist: DataFrame, columns, probs) -> DataFrame:
-    """``exact_quantiles`` over a histogram (column, value, count)."""
+    without values.
+
+    Exact, and no step sorts a whole column: sketch quantiles split each
+    column into about ``buckets`` ranges of similar row counts (Spark's
+    ``Bucketizer`` assigns them by binary search), exact counts per range
+    locate every requested rank, and only the range holding a rank is sorted,
+    in its own partition."""
+    columns = list(columns)
+    spark = df.sparkSession
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    fractions = [i / buckets for i in range(1, buckets)]
+    sketch = x.agg(*[F.percentile_approx(c, fractions, 10 * buckets).alias(c) for c in columns]).first()
+    splits = []
+    for c in columns:
+        inner = sorted(set(v for v in (sketch[c] or []) if v is not None and v == v)) or [0.0]
+        splits.append([float("-inf")] + inner + [float("inf")])
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=columns,
+                            outputCols=[f"__bk_{i}" for i in range(len(columns))], handleInvalid="keep")
+    tagged = bucketizer.transform(x)
+    stacked = tagged.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), F.col(f"__bk_{i}").cast("int").alias("bucket"))
+        for i, c in enumerate(columns)])).alias("kv")).select("kv.*")
+    stacked = stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    hist = stacked.groupBy("column", "bucket", "value").agg(F.count(F.lit(1)).alias("count"))
+    return quantiles_from_bucketed_histogram(hist, columns, probs)
+
+
+def quantiles_from_bucketed_histogram(hist: DataFrame, columns, probs) -> DataFrame:
+    """Exact interpolated quantiles from (column, bucket, value, count) where
+    buckets are ordered value ranges of each column."""
     spark = hist.sparkSession
-    cum = cumulative(hist)
+    per_bucket = hist.groupBy("column", "bucket").agg(F.sum("count").alias("bcount"))
+    wb = Window.partitionBy("column").orderBy("bucket")
+    # At most a bucket list per column: a small running total.
+    per_bucket = (per_bucket.withColumn("bcum", F.sum("bcount").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+                  .withColumn("bbefore", F.col("bcum") - F.col("bcount"))
+                  .withColumn("n", F.sum("bcount").over(Window.partitionBy("column"))))
     targets = spark.createDataFrame([(c, float(p)) for c in columns for p in probs], "column string, p double")
-    totals = hist.groupBy("column").agg(F.sum("count").alias("n"))
+    totals = per_bucket.select("column", "n").distinct()
     pos = (targets.join(totals, "column")
            .withColumn("pos", (F.col("n") - 1) * F.col("p"))
-           .withColumn("r_lo", F.floor("pos"))
-           .withColumn("r_hi", F.ceil("pos")))
-
-    def at_rank(rank_col: str, alias: str) -> DataFrame:
-        t = pos.select("column", "p", rank_col).alias("t")
-        h = cum.select("column", "value", "cum_before", "cum").alias("h")
-        return (h.join(F.broadcast(t), (F.col("h.column") == F.col("t.column"))
-                       & (F.col("h.cum_before") <= F.col(f"t.{rank_col}")) & (F.col(f"t.{rank_col}") < F.col("h.cum")))
-                .select(F.col("t.column").alias("column"), F.col("t.p").alias("p"), F.col("h.value").alias(alias)))
-
-    lo, hi = at_rank("r_lo", "v_lo"), at_rank("r_hi", "v_hi")
-    return (pos.join(lo, ["column", "p"]).join(hi, ["column", "p"])
+           .withColumn("r_lo", F.floor("pos").cast("bigint"))
+           .withColumn("r_hi", F.ceil("pos").cast("bigint")))
+    ranks = pos.select("column", "p", F.explode(F.array(
+        F.struct(F.lit("lo").alias("side"), F.col("r_lo").alias("rank")),
+        F.struct(F.lit("hi").alias("side"), F.col("r_hi").alias("rank")))).alias("r")).select("column", "p", "r.*")
+    located = ranks.join(per_bucket.select("column", "bucket", "bbefore", "bcum"), "column").where(
+        (F.col("bbefore") <= F.col("rank")) & (F.col("rank") < F.col("bcum"))).select(
+        "column", "p", "side", "bucket", (F.col("rank") - F.col("bbefore")).alias("inner"))
+    wanted = located.select("column", "bucket").distinct()
+    chosen = hist.join(F.broadcast(wanted), ["column", "bucket"], "left_semi")
+    wv = Window.partitionBy("column", "bucket").orderBy("value")
+    cum = (chosen.withColumn("cum", F.sum("count").over(wv.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("cum_before", F.col("cum") - F.col("count")))
+    values = cum.join(F.broadcast(located), ["column", "bucket"]).where(
+        (F.col("cum_before") <= F.col("inner")) & (F.col("inner") < F.col("cum"))).select("column", "p", "side", "value")
+    wide = values.groupBy("column", "p").agg(
+        F.first(F.when(F.col("side") == "lo", F.col("value")), ignorenulls=True).alias("v_lo"),
+        F.first(F.when(F.col("side") == "hi", F.col("value")), ignorenulls=True).alias("v_hi"))
+    return (pos.join(wide, ["column", "p"])
             .select("column", "p",
                     (F.col("v_lo") + (F.col("pos") - F.col("r_lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("value")))
 
