@@ -31,29 +31,37 @@ def _asc(cols) -> list[Column]:
 
 
 def number_rows(df: DataFrame, id_col: str = "id", order_cols=None, buckets: int | None = None,
-                first_id: int | Column = 1) -> DataFrame:
+                first_id: int | Column = 1, distinct: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows ``first_id``, ``first_id + 1``, ...
 
     The numbering depends only on the multiset of rows (and ``buckets``), not on
     how the input is partitioned, so a rerun over the same rows gives the same ids.
     Identical rows are interchangeable, so which copy gets which id is immaterial.
+    ``distinct=True`` declares the rows already distinct on ``order_cols`` (such
+    as dimension members), which skips the pre-aggregation and the expansion.
     """
     cols = df.columns
     order_cols = list(order_cols or cols)
     nb = int(buckets or DEFAULT_BUCKETS)
-    distinct = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-                .withColumn("__b", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(nb))))
-    sizes = distinct.groupBy("__b").agg(F.sum("__n").alias("__size"))
+    if distinct:
+        base = df.withColumn("__n", F.lit(1).cast("bigint"))
+    else:
+        base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    distinct_rows = base.withColumn("__b", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(nb)))
+    sizes = distinct_rows.groupBy("__b").agg(F.sum("__n").alias("__size"))
     # At most `buckets` rows: the running total over buckets is a tiny table.
     offsets = sizes.select(
         "__b",
         (F.coalesce(F.sum("__size").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)),
                     F.lit(0))).alias("__off"))
     within = Window.partitionBy("__b").orderBy(*_asc(order_cols)).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = (distinct.withColumn("__end", F.sum("__n").over(within))
+    ranged = (distinct_rows.withColumn("__end", F.sum("__n").over(within))
               .join(F.broadcast(offsets), "__b")
               .withColumn("__last", F.col("__off") + F.col("__end") + F.lit(first_id) - 1)
               .withColumn("__first", F.col("__last") - F.col("__n") + 1))
+    out_cols = [id_col] + cols
+    if distinct:
+        return ranged.withColumn(id_col, F.col("__first")).select(*out_cols)
     single = ranged.where(F.col("__n") == 1).withColumn(id_col, F.col("__first"))
     # Multiplicities above one: expand by chunks first, so a hot row is spread over tasks.
     multi = (ranged.where(F.col("__n") > 1)
@@ -63,7 +71,6 @@ def number_rows(df: DataFrame, id_col: str = "id", order_cols=None, buckets: int
              .withColumn(id_col, F.explode(F.sequence(
                  F.col("__first") + F.col("__c") * EXPAND_CHUNK,
                  F.least(F.col("__last"), F.col("__first") + (F.col("__c") + 1) * EXPAND_CHUNK - 1)))))
-    out_cols = [id_col] + cols
     return single.select(*out_cols).unionByName(multi.select(*out_cols))
 
 

@@ -69,8 +69,10 @@ def build_dimension(df: DataFrame, dim: Dimension) -> DataFrame:
 
 
 def number_members(members: DataFrame, dim: Dimension, first_id: int = 1) -> DataFrame:
-    """Give members dense ids from ``first_id``, ordered by their attributes (nulls first)."""
-    return number_rows(members, dim.key, list(dim.attributes), first_id=first_id).select(dim.key, *dim.attributes)
+    """Give members - distinct attribute tuples - dense ids from ``first_id``,
+    ordered by their attributes (nulls first) within hash buckets."""
+    return number_rows(members, dim.key, list(dim.attributes), first_id=first_id, distinct=True).select(
+        dim.key, *dim.attributes)
 
 
 def resolution_table(dim_table: DataFrame, dim: Dimension) -> DataFrame:

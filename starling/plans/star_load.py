@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 
 from starling.functions.numbers import whole_number_to_long
 from starling.operators.profiling import single_row
-from starling.operators.star import (Dimension, build_dimension, build_fact, denormalize, load_star as load_into,
-                                     null_safe_on, sized_broadcast)
+from starling.operators.star import (Dimension, build_dimension, denormalize, load_star as load_into,
+                                     null_safe_on, number_members, resolution_table, sized_broadcast)
 from starling.plans import crash_schema as cs
 from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame
 from starling.plans.inputs import previous_dimension
-from starling.session import run_dir
+from starling.session import ensure_checkpoint_dir, run_dir
 from starling.sources.tables import overwrite, table_exists
 
 STAR = cs.CRASH_STAR
@@ -126,9 +126,20 @@ def star_denormalized_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crashes_by_year_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes, injuries and mean minimum damage per (year, weather), read
-    through the star: fact joined to the time and weather dimensions."""
-    _, model, _ = _build(spark, data_dir, incremental=False)
-    fact, dims = read_star(spark, model)
+    through the star: the time and weather dimensions are numbered, every clean
+    row carries their keys as a fact row does, and the aggregate reads the year
+    and weather back from the members."""
+    ensure_checkpoint_dir(spark)
+    clean = clean_frame(spark, data_dir).checkpoint(eager=True)
+    tiempo_dim, clima_dim = STAR.dimension("dim_tiempo"), STAR.dimension("dim_clima")
+    dims = {d.name: number_members(build_dimension(clean, d), d).checkpoint(eager=True)
+            for d in (tiempo_dim, clima_dim)}
+    keyed = clean
+    for d in (tiempo_dim, clima_dim):
+        res = sized_broadcast(resolution_table(dims[d.name], d))
+        keyed = keyed.join(res, null_safe_on(keyed, res, d.attributes), "inner").select(
+            *[keyed[c] for c in keyed.columns], res[d.key])
+    fact = keyed.select("id_tiempo", "id_clima", "injuries_total", "damage_min")
     tiempo = sized_broadcast(dims["dim_tiempo"].select("id_tiempo", "crash_year"))
     clima = sized_broadcast(dims["dim_clima"].select("id_clima", "weather_condition"))
     joined = fact.join(tiempo, "id_tiempo").join(clima, "id_clima")
