@@ -11,12 +11,16 @@ driver or a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value ranges per column used by the exact selection.
+# Value ranges per column used by the exact selection of a large column.
 SELECTION_BUCKETS = 256
+# Columns with at most this many distinct values are ranked in one pass.
+MAX_SORTED_VALUES = 1_000_000
 
 
 def long_format(df: DataFrame, columns, value_type: str = "double") -> DataFrame:
@@ -36,19 +40,34 @@ def histogram(df: DataFrame, columns, value_type: str = "double") -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, columns, probs, value_type: str = "double",
-                    buckets: int = SELECTION_BUCKETS) -> DataFrame:
+                    buckets: int = SELECTION_BUCKETS, max_sorted_values: int = MAX_SORTED_VALUES) -> DataFrame:
     """Quantiles by linear interpolation: for n sorted non-null values the
     p-quantile sits at position (n-1)p, between the values at the two
     neighbouring ranks. Returns (column, p, value); no rows for a column
     without values.
 
-    Exact, and no step sorts a whole column: sketch quantiles split each
-    column into about ``buckets`` ranges of similar row counts (Spark's
-    ``Bucketizer`` assigns them by binary search), exact counts per range
-    locate every requested rank, and only the range holding a rank is sorted,
-    in its own partition."""
+    Exact, and no task sorts more than ``max_sorted_values`` distinct values
+    of a column: a column with at most that many (counted first) is ranked over
+    its histogram directly; a larger one is split into about ``buckets``
+    ranges of similar row counts from sketch quantiles (Spark's ``Bucketizer``
+    assigns them by binary search), exact counts per range locate every
+    requested rank, and only the ranges holding a rank are sorted."""
     columns = list(columns)
-    spark = df.sparkSession
+    hist = histogram(df, columns, value_type)
+    distinct = {r["column"]: r["count"] for r in hist.groupBy("column").count().collect()}
+    small = [c for c in columns if distinct.get(c, 0) <= max_sorted_values]
+    large = [c for c in columns if c not in small]
+    parts = []
+    if small:
+        h = hist.where(F.col("column").isin(small)).withColumn("bucket", F.lit(0))
+        parts.append(quantiles_from_bucketed_histogram(h, small, probs))
+    if large:
+        parts.append(quantiles_from_bucketed_histogram(_bucketed_histogram(df, large, buckets), large, probs))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _bucketed_histogram(df: DataFrame, columns, buckets: int) -> DataFrame:
+    """(column, bucket, value, count) with buckets from sketch quantiles."""
     x = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     fractions = [i / buckets for i in range(1, buckets)]
     sketch = x.agg(*[F.percentile_approx(c, fractions, 10 * buckets).alias(c) for c in columns]).first()
@@ -63,8 +82,7 @@ def exact_quantiles(df: DataFrame, columns, probs, value_type: str = "double",
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), F.col(f"__bk_{i}").cast("int").alias("bucket"))
         for i, c in enumerate(columns)])).alias("kv")).select("kv.*")
     stacked = stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    hist = stacked.groupBy("column", "bucket", "value").agg(F.count(F.lit(1)).alias("count"))
-    return quantiles_from_bucketed_histogram(hist, columns, probs)
+    return stacked.groupBy("column", "bucket", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
 def quantiles_from_bucketed_histogram(hist: DataFrame, columns, probs) -> DataFrame:

@@ -101,10 +101,17 @@ def test_kde_matches_direct_sum(spark):
     assert prof.kde(nums(spark, [4.0, 4.0]), ["x"]).count() == 0
 
 
-def test_exact_quantiles_many_values(spark):
-    vals = [float(v) for v in range(1, 1002)]
-    q = {r["p"]: r["value"] for r in exact_quantiles(nums(spark, vals), ["x"], [0.0, 0.1, 0.5, 1.0]).collect()}
-    assert q == {0.0: 1.0, 0.1: 101.0, 0.5: 501.0, 1.0: 1001.0}
+@pytest.mark.parametrize("max_sorted", [1_000_000, 10])
+def test_exact_quantiles_many_values(spark, max_sorted):
+    vals = [float(v) for v in range(1, 1002)] + [7.0] * 500 + [None]
+    got = {r["p"]: r["value"] for r in exact_quantiles(nums(spark, vals), ["x"], [0.0, 0.1, 0.33, 0.5, 0.9, 1.0],
+                                                       buckets=16, max_sorted_values=max_sorted).collect()}
+    s = sorted(v for v in vals if v is not None)
+    for p, v in got.items():
+        pos = (len(s) - 1) * p
+        lo, hi = math.floor(pos), math.ceil(pos)
+        assert v == pytest.approx(s[lo] + (pos - lo) * (s[hi] - s[lo]), abs=1e-9)
+    assert len(got) == 6
 
 
 def test_number_rows_dense_repeatable_and_skewed(spark):
