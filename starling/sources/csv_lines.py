@@ -60,7 +60,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     is one record of ``wholetext`` input split into numbered lines, so line
     numbers are exact; a file is as large as one delivery shard. The byte-order
     mark, if any, is removed from line 1."""
-    files = (spark.read.option("wholetext", True).text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
                      F.split("value", "\n").alias("lines")))
     lines = files.select("source_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line"))

@@ -92,3 +92,26 @@ def test_guard_and_merge(spark, small_dir):
     extra = build().withColumn("source_file", F.concat(F.lit("late_"), "source_file"))
     assert ingest.merge_deliveries(spark, target, extra) == first
     assert ingest.merge_deliveries(spark, target, extra) == 0
+
+
+def test_csv_files_read_as_lines(spark, tmp_path):
+    # Made-up delivery files: one with a byte-order mark and CRLF line ends, one plain.
+    header = ",".join(__import__("starling.plans.crash_schema", fromlist=["x"]).SOURCE_COLUMNS)
+    row = ('"07/29/2023 01:00:00 PM","STOP SIGN","CLEAR","DAYLIGHT","ANGLE","ONE-WAY","STRAIGHT","DRY",'
+           '"NO DEFECTS","INJURY AND/OR TOW","Y","$501 - $1,500","NOTE, WITH ""QUOTES""",2,"NONE",'
+           '1.0,0,0,1,0,NA,13,7,7')
+    short = "07/30/2023 01:00:00 PM,TOO,FEW"
+    (tmp_path / "crash_feed_2025_01_s000.csv").write_bytes(
+        ("﻿" + header + "\r\n" + row + "\r\n" + short + "\r\n").encode("utf-8"))
+    (tmp_path / "crash_feed_2025_02_s000.csv").write_text(header + "\n" + row + "\n")
+    from starling.sources.csv_lines import read_csv_lines
+    lines = read_csv_lines(spark, str(tmp_path))
+    got = {(r.source_file, r.line_no): r.line for r in lines.collect()}
+    assert got[("crash_feed_2025_01_s000.csv", 1)] == header + "\r"
+    assert len(got) == 5
+    raw = {(r.source_file, r.line_no): r for r in ingest.raw_from_lines(lines).collect()}
+    assert set(raw) == {("crash_feed_2025_01_s000.csv", 2), ("crash_feed_2025_02_s000.csv", 2)}
+    r = raw[("crash_feed_2025_01_s000.csv", 2)]
+    assert r.prim_contributory_cause == 'NOTE, WITH "QUOTES"'
+    assert r.injuries_no_indication is None and r.injuries_total == 1.0 and r.crash_hour == 13
+    assert str(r.crash_date) == "2023-07-29 13:00:00"
