@@ -130,8 +130,9 @@ def crashes_by_year_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     row carries their keys as a fact row does, and the aggregate reads the year
     and weather back from the members."""
     ensure_checkpoint_dir(spark)
-    clean = clean_frame(spark, data_dir).checkpoint(eager=True)
     tiempo_dim, clima_dim = STAR.dimension("dim_tiempo"), STAR.dimension("dim_clima")
+    needed = list(tiempo_dim.attributes) + list(clima_dim.attributes) + ["injuries_total", "damage_min"]
+    clean = clean_frame(spark, data_dir).select(*needed).checkpoint(eager=True)
     dims = {d.name: number_members(build_dimension(clean, d), d).checkpoint(eager=True)
             for d in (tiempo_dim, clima_dim)}
     keyed = clean

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.plans import crash_schema as cs
+from starling.session import utc
 from starling.streaming.common import run_to_end, use_rocksdb_state
 
 KEY = ["source_file", "line_no"]
@@ -44,7 +45,8 @@ def count_monthly(spark: SparkSession, landing_dir: str, result_dir: str, checkp
 
 def daily_counts(rows: DataFrame, lateness: str) -> DataFrame:
     """Streaming (day_start, day_end, crashes): event-time days closed after
-    ``lateness``; lines repeated within the allowance are counted once."""
+    ``lateness``; lines repeated within the allowance are counted once. Days
+    are calendar days of the zone-free crash time (the session zone is UTC)."""
     timed = rows.where(F.col("crash_date").isNotNull()).select(
         "source_file", "line_no", F.col("crash_date").cast("timestamp").alias("event_time"))
     distinct = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(KEY)
@@ -57,6 +59,7 @@ def count_daily_closed(spark: SparkSession, landing_dir: str, result_dir: str, c
                        lateness: str = "3 days") -> None:
     """Append every day closed by the rows now in ``landing_dir`` to ``result_dir``."""
     use_rocksdb_state(spark)
+    utc(spark)
     rows = spark.readStream.schema(cs.RAW_SCHEMA).parquet(landing_dir)
     q = (daily_counts(rows, lateness).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint_dir)
