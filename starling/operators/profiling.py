@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starling.operators.quantiles import exact_quantiles, histogram
+from starling.operators.quantiles import exact_quantiles, histogram, shared_histogram
 from starling.operators.ranking import rank_by_count
 
 
@@ -81,7 +81,7 @@ def describe_numeric(df: DataFrame, columns) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
                  F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
         for i, c in enumerate(columns)])).alias("r")).select("r.*")
-    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75], hist=shared_histogram(df, columns))
     qw = q.groupBy("column").agg(*[F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(n)
                                    for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
     return long.join(qw, "column", "left").select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -151,8 +151,8 @@ def correlation_matrix(df: DataFrame, columns) -> DataFrame:
 
 
 def _box(df: DataFrame, columns) -> tuple:
-    hist = histogram(df, columns)
-    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    hist = shared_histogram(df, columns)
+    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75], hist=hist)
     qs = q.groupBy("column").agg(*[F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(n)
                                    for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     qs = (qs.withColumn("iqr", F.col("q3") - F.col("q1"))

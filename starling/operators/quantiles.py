@@ -39,8 +39,17 @@ def histogram(df: DataFrame, columns, value_type: str = "double") -> DataFrame:
     return long_format(df, columns, value_type).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def shared_histogram(df: DataFrame, columns, value_type: str = "double") -> DataFrame:
+    """``histogram`` written once to the shared checkpoint folder, for profiles
+    that read it several times; its size is the number of distinct values."""
+    from starling.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return histogram(df, columns, value_type).checkpoint(eager=True)
+
+
 def exact_quantiles(df: DataFrame, columns, probs, value_type: str = "double",
-                    buckets: int = SELECTION_BUCKETS, max_sorted_values: int = MAX_SORTED_VALUES) -> DataFrame:
+                    buckets: int = SELECTION_BUCKETS, max_sorted_values: int = MAX_SORTED_VALUES,
+                    hist: DataFrame | None = None) -> DataFrame:
     """Quantiles by linear interpolation: for n sorted non-null values the
     p-quantile sits at position (n-1)p, between the values at the two
     neighbouring ranks. Returns (column, p, value); no rows for a column
@@ -51,9 +60,10 @@ def exact_quantiles(df: DataFrame, columns, probs, value_type: str = "double",
     its histogram directly; a larger one is split into about ``buckets``
     ranges of similar row counts from sketch quantiles (Spark's ``Bucketizer``
     assigns them by binary search), exact counts per range locate every
-    requested rank, and only the ranges holding a rank are sorted."""
+    requested rank, and only the ranges holding a rank are sorted. ``hist`` may
+    pass a histogram of ``df`` already built."""
     columns = list(columns)
-    hist = histogram(df, columns, value_type)
+    hist = hist if hist is not None else histogram(df, columns, value_type)
     distinct = {r["column"]: r["count"] for r in hist.groupBy("column").count().collect()}
     small = [c for c in columns if distinct.get(c, 0) <= max_sorted_values]
     large = [c for c in columns if c not in small]

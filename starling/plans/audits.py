@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.plans import crash_schema as cs
+from starling.operators.star import sized_broadcast
 from starling.plans.inputs import raw_reports
+from starling.session import ensure_checkpoint_dir
 
 KEY = ["source_file", "line_no"]
 # Severity implied by the injury counts, most severe first.
@@ -29,18 +31,24 @@ def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line whose 24 source values repeat those of an earlier line, linked
-    to the earliest line holding them. The records are grouped by their
-    values with a map-side ``min`` of the line key, so a record repeated on
-    millions of lines costs one small group record, not a sort of all copies."""
-    lines = distinct_lines(spark, data_dir)
-    first = (lines.groupBy(*cs.SOURCE_COLUMNS)
-             .agg(F.min(F.struct(*KEY)).alias("__first"), F.count(F.lit(1)).alias("__n"))
-             .where(F.col("__n") > 1))
-    cond = [lines[c].eqNullSafe(first[c]) for c in cs.SOURCE_COLUMNS]
-    joined = lines.join(first, cond, "inner")
-    return joined.where(F.struct(lines["source_file"], lines["line_no"]) != F.col("__first")).select(
-        lines["source_file"], lines["line_no"],
+    to the earliest line holding them. Records are grouped by their values with
+    map-side ``min``/``max`` of the line key - copies of one line are identical,
+    so a group spans several lines exactly when the two differ - and a record
+    repeated on millions of lines costs one small group record. The repeated
+    groups are checkpointed and broadcast back when a count proves them small."""
+    raw = raw_reports(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    groups = (raw.groupBy(*cs.SOURCE_COLUMNS)
+              .agg(F.min(F.struct(*KEY)).alias("__first"), F.max(F.struct(*KEY)).alias("__last"))
+              .where(F.col("__first") != F.col("__last")).drop("__last")
+              .checkpoint(eager=True))
+    g = sized_broadcast(groups)
+    cond = [raw[c].eqNullSafe(g[c]) for c in cs.SOURCE_COLUMNS]
+    joined = raw.join(g, cond, "inner")
+    linked = joined.where(F.struct(raw["source_file"], raw["line_no"]) != F.col("__first")).select(
+        raw["source_file"], raw["line_no"],
         F.col("__first.source_file").alias("first_source_file"), F.col("__first.line_no").alias("first_line_no"))
+    return linked.dropDuplicates(KEY)
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
