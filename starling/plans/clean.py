@@ -132,7 +132,7 @@ def clean_records(raw: DataFrame, normalize=cs.NORMALIZED_COLUMNS, coerce=("age_
 
 
 def clean_records_keep_rows(raw: DataFrame, drop=("crash_date", "damage"), fills: dict | None = None) -> DataFrame:
-    """Notebook form: date parts, parsed and imputed damage bounds; keeps every
+    """Row-preserving form: date parts, parsed and imputed damage bounds; keeps every
     row, its identity and its original text."""
     parser = DamageParser(raw)
     df = parsed_before_imputation(raw, parser)
@@ -162,7 +162,7 @@ def clean_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_crashes_keep_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the notebook clean table (every raw row kept) and return it."""
+    """Overwrite the row-preserving clean table (every raw row kept) and return it."""
     target = f"{run_dir(spark, 'clean_crashes_keep_rows')}/accidents_clean"
     overwrite(keep_rows_frame(spark, data_dir), target)
     return spark.read.parquet(target)

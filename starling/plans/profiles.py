@@ -128,7 +128,7 @@ def damage_imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_counts_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per column of the notebook clean table before and after
+    """Missing values per column of the row-preserving clean table before and after
     the damage imputation."""
     raw = raw_reports(spark, data_dir)
     before = parsed_before_imputation(raw).select(*cs.CLEAN_COLUMNS)
