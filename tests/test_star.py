@@ -78,3 +78,19 @@ def test_empty_clean_raises_before_writing(spark, clean):
         load_star(spark, clean.limit(0), model, STAR)
     from starling.sources.tables import table_exists
     assert not table_exists(spark, f"{model}/dim_lesion")
+
+
+def test_daily_chain_second_run_changes_nothing(spark, small_dir):
+    from starling.plans.inputs import raw_reports_path
+    from starling.plans.jobs import run_daily_chain
+    from starling.plans.star_load import seed_previous_dimensions
+    base = run_dir(spark, "test_daily")
+    seed_previous_dimensions(spark, small_dir, f"{base}/model")
+    first = run_daily_chain(spark, small_dir, raw_reports_path(small_dir), base)
+    dims_before = {d.name: sorted(rows_of_spark(spark.read.parquet(f"{base}/model/{d.name}"))) for d in STAR.dimensions}
+    second = run_daily_chain(spark, small_dir, raw_reports_path(small_dir), base)
+    assert first == second
+    for d in STAR.dimensions:
+        assert sorted(rows_of_spark(spark.read.parquet(f"{base}/model/{d.name}"))) == dims_before[d.name]
+    counts = dict(first)
+    assert counts["hechos_accidentes"] == counts["clean"]
