@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starling.plans import crash_schema as cs
 from starling.plans import ingest
 from starling.plans.inputs import csv_lines
 from starling.session import run_dir
@@ -60,7 +61,6 @@ def test_parse_crash_dates_law(spark, lines_dir):
 
 def test_coerce_count_fields(spark, lines_dir):
     from starling.plans.profiles import coerce_count_fields
-    from starling.plans import crash_schema as cs
     records = brute.distinct_records(csv_lines(spark, lines_dir).collect())
     expected = []
     for (f, n), line in records.items():
@@ -96,7 +96,7 @@ def test_guard_and_merge(spark, small_dir):
 
 def test_csv_files_read_as_lines(spark, tmp_path):
     # Made-up delivery files: one with a byte-order mark and CRLF line ends, one plain.
-    header = ",".join(__import__("starling.plans.crash_schema", fromlist=["x"]).SOURCE_COLUMNS)
+    header = ",".join(cs.SOURCE_COLUMNS)
     row = ('"07/29/2023 01:00:00 PM","STOP SIGN","CLEAR","DAYLIGHT","ANGLE","ONE-WAY","STRAIGHT","DRY",'
            '"NO DEFECTS","INJURY AND/OR TOW","Y","$501 - $1,500","NOTE, WITH ""QUOTES""",2,"NONE",'
            '1.0,0,0,1,0,NA,13,7,7')
