@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starling.operators.star import load_star as load_into
 from starling.plans import crash_schema as cs
-from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame
+from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame, clean_records
 from starling.plans.ingest import load_raw_if_empty, raw_from_lines
 from starling.plans.inputs import csv_lines, raw_reports_path
 from starling.plans.star_load import LOAD_STAR_INCREMENTAL_SQL, STAR, ensure_star_tables, seed_previous_dimensions
@@ -53,7 +53,6 @@ def run_daily_chain(spark: SparkSession, data_dir: str, raw_target: str, base: s
 
 
 def _clean_from(raw: DataFrame) -> DataFrame:
-    from starling.plans.clean import clean_records
     return clean_records(raw.drop(*cs.LANDING_COLUMNS)).select(*cs.CLEAN_COLUMNS)
 
 
