@@ -23,6 +23,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -108,10 +109,12 @@ class Transducer:
     """Encodes pieces byte by byte. A state is a tuple of (tokens, begun): tokens fixed but not yet emitted,
     after the last emitted one, and the bytes of the token begun after them."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 250_000):
         self.merges, self.most_states = Merges(ranks), most_states
         self.begins = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.parts = dict.fromkeys(self.begins, False) | {token: True for token in ranks if self.merges.reachable(token)}
+        self.vocabulary = {rank: token for token, rank in ranks.items()}
+        self.pairs: dict[tuple[bytes | None, bytes], bool] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -132,7 +135,7 @@ class Transducer:
         ranks, step, going = self.merges.ranks, bytes((byte,)), []
         for tokens, begun in self.states[state]:
             part = begun + step
-            if part in ranks and self.fits(tokens[-1], part) and self.merges.reachable(part):
+            if self.parts.get(part) and self.fits(tokens[-1], part):
                 going.append(((*tokens, part), b""))
             if part in self.begins:
                 going.append((tokens, part))
@@ -154,13 +157,14 @@ class Transducer:
             return [whole]
         if len(self.states) + len(self.once) // 4 + len(self.pairs) // 4 > self.most_states:
             self.forget()
-        moves, state, out = self.moves, 0, []
-        for at, byte in enumerate(piece):
+        moves, vocabulary, state, out = self.moves, self.vocabulary, 0, []
+        for byte in piece:
             known = moves.get(state << 8 | byte)
             if known is None:
                 if (state << 8 | byte) not in self.once:
                     self.once.add(state << 8 | byte)
-                    return out + self.follow(state, piece, at)
+                    fixed = sum(len(vocabulary[i]) for i in out)
+                    return out + self.follow(self.states[state][0][0][0], piece, fixed)
                 known = self.move(state, byte)
             state, certain = known
             if certain:
@@ -168,33 +172,41 @@ class Transducer:
         tokens = next(tokens for tokens, begun in self.states[state] if not begun)
         return out + [self.merges.ranks[t] for t in tokens[1:]]
 
-    def follow(self, state: int, piece: bytes, at: int) -> list[int]:
-        """The ids still to come for ``piece`` from byte ``at`` on, without building states: for each border
-        that tokens can reach, the one sequence that ends there."""
-        ranks, begins, pairs, size = self.merges.ranks, self.begins, self.pairs, len(piece)
-        reached: list[tuple | None] = [None] * (size + 1)
-        for tokens, begun in self.states[state]:
-            reached[at - len(begun)] = (tokens[-1], tokens[1:], None)
-        for border in range(size):
-            here = reached[border]
-            if here is None:
-                continue
-            last = here[0]
-            for end in range(max(border, at) + 1, size + 1):
-                part = piece[border:end]
-                if part in ranks:
-                    fits = pairs.get((last, part))
-                    if fits is None:
-                        fits = pairs[last, part] = self.merges.reachable(part) and self.fits(last, part)
-                    if fits:
-                        reached[end] = (part, None, here)
-                if part not in begins:
+    def follow(self, last: bytes | None, piece: bytes, at: int) -> list[int]:
+        """The ids of ``piece`` from the border ``at`` on, without building states. Long tokens are tried first;
+        only one sequence fits up to any border, so a border from which nothing leads on is never tried again."""
+        ranks, parts, pairs, size = self.merges.ranks, self.parts, self.pairs, len(piece)
+        out: list[int] = []
+        back: list[tuple[int, bytes | None, list[int]]] = []
+        closed: set[int] = set()
+        ends = None
+        while at < size:
+            if ends is None:
+                ends = []
+                for end in range(at + 1, size + 1):
+                    kind = parts.get(piece[at:end])
+                    if kind is None:
+                        break
+                    if kind:
+                        ends.append(end)
+            while ends:
+                end = ends.pop()
+                if end in closed:
+                    continue
+                part = piece[at:end]
+                fits = pairs.get((last, part))
+                if fits is None:
+                    fits = self.fits(last, part)
+                if fits:
+                    back.append((at, last, ends))
+                    out.append(ranks[part])
+                    at, last, ends = end, part, None
                     break
-        out, here = [], reached[size]
-        while here[1] is None:
-            out.append(ranks[here[0]])
-            here = here[2]
-        return [ranks[t] for t in here[1]] + out[::-1]
+            else:
+                closed.add(at)
+                at, last, ends = back.pop()
+                out.pop()
+        return out
 
 
 class Utf8Stream:
@@ -222,11 +234,11 @@ class Utf8Stream:
 
 
 class Codec:
-    """Whole texts to ids and back. Chunks between single spaces are remembered, up to ``most_chunks``."""
+    """Whole texts to ids and back. Chunks between single spaces are remembered, up to ``most_chunks``, and so are pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, most_chunks: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, most_chunks: int = 900_000):
         self.transducer, self.split = Transducer(ranks), regex.compile(pattern)
-        self.most_chunks, self.chunks = most_chunks, {}
+        self.most_chunks, self.chunks, self.others = most_chunks, {}, {}
         self.own_pattern = pattern == SPLIT_PATTERN
         self.vocabulary = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
@@ -235,16 +247,26 @@ class Codec:
 
     def pieces(self, text: str) -> bytes:
         """Ids of all pieces of ``text``, packed as 32-bit integers."""
+        pieces = self.split.findall(text)
+        if len(pieces) == 1:
+            return array("I", self.transducer.encode(text.encode("utf-8", "replace"))).tobytes()
         out = []
-        for piece in self.split.findall(text):
-            out += self.transducer.encode(piece.encode("utf-8", "replace"))
-        return np.array(out, "<u4").tobytes()
+        for piece in pieces:
+            ids = self.others.get(piece) or (self.chunks.get(piece[1:]) if self.own_pattern and piece[0] == " " else None)
+            if ids is None:
+                ids = array("I", self.transducer.encode(piece.encode("utf-8", "replace"))).tobytes()
+                known = self.chunks if self.own_pattern and piece[0] == " " and not piece[1:].isspace() and len(piece) > 1 else self.others
+                known[piece[1:] if known is self.chunks else piece] = ids
+            out.append(ids)
+        return b"".join(out)
 
     def chunk(self, chunk: str) -> bytes | None:
         """Ids of what stands after a space up to the next one. None if white space at its edge joins that
         space, for then the pieces depend on the neighbours."""
         if len(self.chunks) >= self.most_chunks:
             self.chunks.clear()
+        if len(self.others) >= self.most_chunks // 10:
+            self.others.clear()
         edge = not chunk or chunk[0].isspace() or chunk[-1].isspace()
         found = self.chunks[chunk] = None if edge else self.pieces(" " + chunk)
         return found
