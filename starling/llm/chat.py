@@ -69,7 +69,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     chosen = ranked if branches is None else ranked.filter(F.col("rank") <= branches)
     paths = chosen.select("tree", F.col("node").alias("leaf"), "rank", "node", F.lit(0).cast("long").alias("back"))
     for i, jump in enumerate(jumps):
-        paths = paths.unionByName(paths.join(jump, TREE).select("tree", "leaf", "rank", F.col("up").alias("node"), (F.col("back") + 2**i).alias("back")))
+        above = paths.join(jump, TREE).select("tree", "leaf", "rank", F.col("up").alias("node"), (F.col("back") + 2**i).alias("back"))
+        paths = saved(paths.unionByName(above), "paths")  # else each round's plan would hold the one before twice
     return paths
 
 
