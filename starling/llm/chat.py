@@ -54,9 +54,10 @@ def follow_up(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while len(jumps) <= most and not state.filter("up is not null").isEmpty():
         jumps.append(state.filter("up is not null").select("tree", "node", "up"))
         above = state.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("total2"), F.col("depth").alias("depth2"))
-        state = saved(state.join(above, ["tree", "up"], "left").select(
+        open_rows = state.filter("up is not null").join(above, ["tree", "up"], "left").select(
             "tree", "node", F.col("up2").alias("up"), (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth")), "replies")
+            (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"))
+        state = saved(state.filter("up is null").unionByName(open_rows), "replies")
     return state.filter("up is null"), jumps
 
 
