@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 # The source format, M/d/yyyy h:mm:ss AM|PM, with one or two digits for month,
 # day and hour and either letter case for the marker.
-SOURCE_FORMAT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
+SOURCE_FORMAT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])\z"
 # M/d/yyyy H:mm:ss, 24-hour clock.
-US_24H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+US_24H = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 # yyyy-MM-dd HH:mm:ss
-ISO_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ISO_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 # M/d/yyyy
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # yyyy-MM-dd
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 LENIENT_FORMS = ("source", "us_24h", "iso_timestamp", "us_date", "iso_date")
 
@@ -30,7 +30,8 @@ def _part(c: Column, pattern: str, i: int) -> Column:
 
 
 def _make(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)"))
+    # Spark would read second 60 as the next minute.
+    return F.when(s.between(0, 59), F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)")))
 
 
 def _source_form(c: Column) -> Column:

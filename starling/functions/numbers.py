@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,7 +17,7 @@ def decimal_text_to_double(c: Column | str) -> Column:
     """The number a text spells after trimming edge spaces (``2``, ``2.0``,
     `` 1.5``), else null. Words such as ``NaN`` or ``5d`` are not numbers here."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.cast("double"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def whole_number_to_long(d: Column | str) -> Column:
@@ -26,6 +26,11 @@ def whole_number_to_long(d: Column | str) -> Column:
     return F.when(~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 9.2e18), d.cast("long"))
 
 
+def whole_number_to_int(d: Column | str) -> Column:
+    """As ``whole_number_to_long``, but null also for what an int can't hold."""
+    return whole_number_to_long(d).try_cast("int")
+
+
 def coerce_int(c: Column | str) -> Column:
     """Lenient integer reading of text: ``25`` and ``25.0`` give 25; junk and
     fractions give null."""

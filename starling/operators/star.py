@@ -109,7 +109,7 @@ def project_fact(df: DataFrame, spec: StarSpec) -> DataFrame:
         c = F.col(name)
         if sql_type in ("int", "bigint") and dict(df.dtypes).get(name) in ("double", "float"):
             c = whole_number_to_long(c)
-        exprs.append(c.cast(sql_type).alias(name))
+        exprs.append(c.try_cast(sql_type).alias(name))
     return df.select(*exprs)
 
 

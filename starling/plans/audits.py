@@ -65,9 +65,11 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_month_start(source_file: F.Column) -> F.Column:
-    """First day of the delivery month named by ``..._YYYY_MM_...`` in the file name."""
-    y = F.regexp_extract(source_file, r"_([0-9]{4})_([0-9]{2})_", 1).cast("int")
-    m = F.regexp_extract(source_file, r"_([0-9]{4})_([0-9]{2})_", 2).cast("int")
+    """First day of the delivery month named by ``..._YYYY_MM`` in the file name, before an underscore, a dot or
+    the end; null if there is none."""
+    month = r"_([0-9]{4})_([0-9]{2})(?=_|\.|\z)"
+    y = F.regexp_extract(source_file, month, 1).try_cast("int")
+    m = F.regexp_extract(source_file, month, 2).try_cast("int")
     return F.try_make_timestamp_ntz(y, m, F.lit(1), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
 
 

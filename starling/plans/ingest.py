@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.dates import is_source_format, parse_timestamp_lenient
-from starling.functions.numbers import coerce_int, decimal_text_to_double, whole_number_to_long
+from starling.functions.numbers import coerce_int, decimal_text_to_double, whole_number_to_int
 from starling.operators.keys import number_in_order
 from starling.plans import crash_schema as cs
 from starling.plans.inputs import csv_lines, raw_reports, raw_reports_path
@@ -65,7 +65,7 @@ def classify_typed(lines: DataFrame) -> DataFrame:
     bad_count = F.lit(False)
     for c in cs.INJURY_COLUMNS:
         t = field(c)
-        bad_count = bad_count | (t.isNotNull() & coerce_int(t).isNull())
+        bad_count = bad_count | (t.isNotNull() & coerce_int(t).try_cast("int").isNull())
     too_long = F.lit(False)
     for c in cs.TEXT_COLUMNS:
         too_long = too_long | F.coalesce(F.length(field(c)) > cs.declared_length(c), F.lit(False))
@@ -83,7 +83,7 @@ def typed_rows(classified: DataFrame) -> DataFrame:
     cols = []
     for c in cs.SOURCE_COLUMNS:
         if c in cs.INJURY_COLUMNS:
-            cols.append(whole_number_to_long(decimal_text_to_double(field(c))).cast("int").alias(c))
+            cols.append(whole_number_to_int(decimal_text_to_double(field(c))).alias(c))
         else:
             cols.append(typed_value(c).alias(c))
     rows = accepted.select(*cols, "source_file", "line_no")

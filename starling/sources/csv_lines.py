@@ -16,8 +16,8 @@ from starling.functions.text import MISSING_TOKENS
 # One field: a quoted field that ends at a comma or the end of the line, or
 # else any text up to the next comma. The look-behind anchors each field at
 # the start of the line or just after a comma.
-FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-QUOTED = r'^"(?:[^"]|"")*"\z'
+FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 BYTE_ORDER_MARK = "﻿"
 
 

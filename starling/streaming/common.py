@@ -15,11 +15,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an available-now query to finish, re-raising its failure."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s}s")
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish, however long its backlog is, re-raising its failure."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -38,7 +38,7 @@ def parse_stream(lines: DataFrame) -> DataFrame:
 
 
 def land_available(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str,
-                   files_per_batch: int | None = None) -> None:
+                   files_per_batch: int | None = 1000) -> None:
     """Land every delivery now in ``landing_dir`` and stop (one restartable run)."""
     use_rocksdb_state(spark)
     reader = spark.readStream.schema(LINES_SCHEMA)
