@@ -40,6 +40,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 NEVER = 1 << 62
+#: Chunks of at most so many characters are encoded side by side, so many at a time.
+LONGEST_WORD, WORDS_PER_BLOCK = 48, 50_000
+#: Texts whose new words are looked up together.
+TEXTS_PER_BLOCK = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -209,6 +213,108 @@ class Transducer:
         return out
 
 
+class WordBlock:
+    """Encodes many short pieces side by side. Every open part of a token is a row: the state it belongs to, the
+    token before it, its node in the tree of token prefixes, and the state in which it began."""
+
+    def __init__(self, merges: Merges, parts: dict[bytes, bool]):
+        ranks = merges.ranks
+        nodes = {part: n for n, part in enumerate(parts, 1)} | {b"": 0}
+        edges = np.array([(nodes[part[:-1]] << 8 | part[-1], n) for part, n in nodes.items() if part])
+        self.edges, self.targets = edges[np.argsort(edges[:, 0])].T.copy()
+        self.tokens = np.array([-1] + [ranks[part] if whole else -1 for part, whole in parts.items()])
+        joined = np.array([(ranks[t[:n]] << 32 | ranks[t[n:]], rank) for t, rank in ranks.items() for n in range(1, len(t))
+                           if t[:n] in ranks and t[n:] in ranks] or [(-1, NEVER)])
+        self.joined, self.joined_ranks = joined[np.argsort(joined[:, 0])].T.copy()
+        self.halves = np.full((2, max(ranks.values(), default=0) + 1), -1)
+        for token, rank in ranks.items():
+            if halves := merges.last_merge(token):
+                self.halves[:, rank] = ranks[halves[0]], ranks[halves[1]]
+
+    @staticmethod
+    def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, values[at], default)
+
+    def neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``Merges.neighbours`` for many pairs; -1 on the left is the start of a piece."""
+        pairs, where = np.unique(left << 32 | right, return_inverse=True)
+        stays = np.ones(len(pairs), bool)
+        rows = np.flatnonzero(pairs >= 0)
+        a, a_until = pairs[rows] >> 32, np.full(len(rows), NEVER)
+        while len(rows):
+            inner, x, x_until, b, b_until = rows, a, a_until, pairs[rows] & 0xFFFFFFFF, np.full(len(rows), NEVER)
+            while len(inner):
+                rank = self.find(self.joined, self.joined_ranks, x << 32 | b, NEVER)
+                merges = (rank < x_until) & (rank <= b_until)
+                stays[inner[merges]] = False
+                begins = self.halves[0, b]
+                on = ~merges & (begins >= 0)
+                inner, x, x_until, b, b_until = inner[on], x[on], x_until[on], begins[on], b[on]
+            ends = self.halves[1, a]
+            on = stays[rows] & (ends >= 0)
+            rows, a, a_until = rows[on], ends[on], a[on]
+        return stays[where]
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of every piece, packed as 32-bit integers."""
+        sizes = np.fromiter(map(len, pieces), "i8", len(pieces))
+        order = np.argsort(-sizes, kind="stable")
+        width = int(sizes.max(initial=1))
+        data = np.array(pieces, f"S{width}").view("u1").reshape(-1, width)[order]
+        running = np.searchsorted(-sizes[order], -np.arange(width))  # pieces longer than each position
+        at = np.zeros(len(pieces), "i8")
+        last_token, began = [np.array([-1])], [np.array([0])]
+        first, base = 0, 1  # numbers of the newest states begin at ``first``, those of the next byte at ``base``
+        state, before, node, start = (np.array([x]) for x in (0, -1, 0, 0))
+        for position in range(width):
+            n = running[position]
+            moves, where = np.unique((at[:n] - first) << 8 | data[:n, position], return_inverse=True)
+            at[:n] = base + where
+            source, byte = moves >> 8, moves & 255
+            low = np.searchsorted(state, source)
+            many = np.searchsorted(state, source, "right") - low
+            target = np.repeat(np.arange(len(moves)), many)
+            row = np.arange(len(target)) + np.repeat(low - (np.cumsum(many) - many), many)
+            reached = self.find(self.edges, self.targets, node[row] << 8 | byte[target], -1)
+            on = reached >= 0
+            target, row, reached = target[on], row[on], reached[on]
+            token = self.tokens[reached]
+            whole = np.flatnonzero(token >= 0)
+            whole = whole[self.neighbours(before[row[whole]], token[whole])]
+            ended = target[whole]  # each state once: only one sequence of tokens fits
+            tokens, begins = np.full(len(moves), -1), np.zeros(len(moves), "i8")
+            tokens[ended], begins[ended] = token[whole], start[row[whole]]
+            last_token.append(tokens)
+            began.append(begins)
+            state = np.concatenate([target, ended])
+            by_state = np.argsort(state, kind="stable")
+            state = state[by_state]
+            before = np.concatenate([before[row], token[whole]])[by_state]
+            node = np.concatenate([reached, np.zeros(len(ended), "i8")])[by_state]
+            start = np.concatenate([start[row], base + ended])[by_state]
+            first, base = base, base + len(moves)
+        return self.read_back(at, order, np.concatenate(last_token), np.concatenate(began))
+
+    @staticmethod
+    def read_back(at: np.ndarray, order: np.ndarray, last_token: np.ndarray, began: np.ndarray) -> list[bytes]:
+        """From the final state of each piece, the tokens that led there."""
+        rows, found = order, []
+        counts = np.zeros(len(order), "i8")
+        while len(rows):
+            on = at > 0
+            rows, at = rows[on], at[on]
+            found.append((rows, last_token[at], counts[rows]))
+            counts[rows] += 1
+            at = began[at]
+        ends = np.cumsum(counts)
+        ids = np.zeros(int(counts.sum()), "<u4")
+        for rows, tokens, back in found:
+            ids[ends[rows] - 1 - back] = tokens
+        packed, ends = ids.tobytes(), (4 * ends).tolist()
+        return [packed[low:high] for low, high in zip([0, *ends], ends)]
+
+
 class Utf8Stream:
     """Turns blocks of bytes into text; the state is the bytes of a character that is not yet complete."""
 
@@ -240,6 +346,7 @@ class Codec:
         self.transducer, self.split = Transducer(ranks), regex.compile(pattern)
         self.most_chunks, self.chunks, self.others = most_chunks, {}, {}
         self.own_pattern = pattern == SPLIT_PATTERN
+        self.words = WordBlock(self.transducer.merges, self.transducer.parts)
         self.vocabulary = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.vocabulary[rank] = token
@@ -271,6 +378,23 @@ class Codec:
         found = self.chunks[chunk] = None if edge else self.pieces(" " + chunk)
         return found
 
+    def prepare(self, texts: list[str]) -> None:
+        """Encode the chunks of ``texts`` that are not yet known, side by side, so that ``encode`` finds them."""
+        if not self.own_pattern:
+            return
+        if len(self.chunks) >= self.most_chunks:
+            self.chunks.clear()
+        new = list({chunk for text in texts for chunk in text.split(" ")}.difference(self.chunks))
+        new = [c for c in new if 0 < len(c) <= LONGEST_WORD and not c[0].isspace() and not c[-1].isspace()]
+        for at in range(0, len(new), WORDS_PER_BLOCK):
+            block = new[at:at + WORDS_PER_BLOCK]
+            pieces = self.split.findall(" " + " ".join(block))
+            different = list(dict.fromkeys(pieces))
+            ids = dict(zip(different, self.words.encode([p.encode("utf-8", "replace") for p in different])))
+            begins = [i for i, piece in enumerate(pieces) if piece[0] == " "]  # a space begins each chunk and stands nowhere else
+            for chunk, low, high in zip(block, begins, [*begins[1:], len(pieces)], strict=True):
+                self.chunks[chunk] = ids[pieces[low]] if high == low + 1 else b"".join([ids[p] for p in pieces[low:high]])
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         head, *rest = text.split(" ") if self.own_pattern else [text]
@@ -322,8 +446,10 @@ def encode_texts(df: DataFrame, text: str = "text", ids: str = "token_ids", rank
     def run(batches):
         own = shared()
         for batch in batches:
-            for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
-                found = [own.encode(t.as_py() or "") for t in part.column(text)]
+            for part in (batch.slice(at, TEXTS_PER_BLOCK) for at in range(0, batch.num_rows, TEXTS_PER_BLOCK)):
+                texts = [t or "" for t in part.column(text).to_pylist()]
+                own.prepare(texts)
+                found = [own.encode(t) for t in texts]
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype("i4")
                 values = pa.array(np.concatenate(found).astype("i4"), pa.int32())
                 yield _with(part, schema, {ids: pa.ListArray.from_arrays(pa.array(ends), values)})
@@ -353,10 +479,11 @@ def round_trip(df: DataFrame, key: str = "doc_id", text: str = "text", ranks_pat
 
     def run(batches):
         own = shared()
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_PER_BLOCK) for whole in batches for at in range(0, whole.num_rows, TEXTS_PER_BLOCK)):
             counts, ids_hex, decoded_hex, exact = [], [], [], []
-            for value in batch.column(text):
-                source = value.as_py() or ""
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            own.prepare(texts)
+            for source in texts:
                 ids = own.encode(source).tolist()
                 decoded = own.decode(ids)
                 counts.append(len(ids))
