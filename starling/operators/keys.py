@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
 EXPAND_CHUNK = 1 << 16
 
 
@@ -30,6 +31,12 @@ def _asc(cols) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+def buckets_for(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows: a power of two, so that no bucket sorts
+    much more than ``ROWS_PER_BUCKET`` rows, however large the table."""
+    return max(DEFAULT_BUCKETS, 1 << max(0, -(-rows // ROWS_PER_BUCKET) - 1).bit_length())
+
+
 def number_rows(df: DataFrame, id_col: str = "id", order_cols=None, buckets: int | None = None,
                 first_id: int | Column = 1, distinct: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows ``first_id``, ``first_id + 1``, ...
@@ -39,6 +46,7 @@ def number_rows(df: DataFrame, id_col: str = "id", order_cols=None, buckets: int
     Identical rows are interchangeable, so which copy gets which id is immaterial.
     ``distinct=True`` declares the rows already distinct on ``order_cols`` (such
     as dimension members), which skips the pre-aggregation and the expansion.
+    Large tables need more than the default buckets: see ``buckets_for``.
     """
     cols = df.columns
     order_cols = list(order_cols or cols)

@@ -11,18 +11,13 @@ driver or a single task.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.session import ensure_checkpoint_dir
 
-# Value ranges per column used by the exact selection of a large column.
-SELECTION_BUCKETS = 256
-# Columns with at most this many distinct values are ranked in one pass.
-MAX_SORTED_VALUES = 1_000_000
+# Value ranges per column used by the exact selection.
+SELECTION_BUCKETS = 64
 
 
 def long_format(df: DataFrame, columns, value_type: str = "double") -> DataFrame:
@@ -49,51 +44,29 @@ def shared_histogram(df: DataFrame, columns, value_type: str = "double") -> Data
 
 
 def exact_quantiles(df: DataFrame, columns, probs, value_type: str = "double",
-                    buckets: int = SELECTION_BUCKETS, max_sorted_values: int = MAX_SORTED_VALUES,
-                    hist: DataFrame | None = None) -> DataFrame:
+                    buckets: int = SELECTION_BUCKETS, hist: DataFrame | None = None) -> DataFrame:
     """Quantiles by linear interpolation: for n sorted non-null values the
     p-quantile sits at position (n-1)p, between the values at the two
     neighbouring ranks. Returns (column, p, value); no rows for a column
     without values.
 
-    Exact, and no task sorts more than ``max_sorted_values`` distinct values
-    of a column: a column with at most that many (counted first) is ranked over
-    its histogram directly; a larger one is split into about ``buckets``
-    ranges of similar row counts from sketch quantiles (Spark's ``Bucketizer``
-    assigns them by binary search), exact counts per range locate every
-    requested rank, and only the ranges holding a rank are sorted. ``hist`` may
-    pass a histogram of ``df`` already built."""
+    Exact, and no task sorts all values of a column: sketch quantiles over its
+    distinct values split them into about ``buckets`` ranges of similar size,
+    exact counts per range locate every requested rank, and only the ranges
+    holding a rank are sorted. ``hist`` may pass a ``shared_histogram`` of
+    ``df`` already built."""
     columns = list(columns)
-    hist = hist if hist is not None else histogram(df, columns, value_type)
-    distinct = {r["column"]: r["count"] for r in hist.groupBy("column").count().collect()}
-    small = [c for c in columns if distinct.get(c, 0) <= max_sorted_values]
-    large = [c for c in columns if c not in small]
-    parts = []
-    if small:
-        h = hist.where(F.col("column").isin(small)).withColumn("bucket", F.lit(0))
-        parts.append(quantiles_from_bucketed_histogram(h, small, probs))
-    if large:
-        parts.append(quantiles_from_bucketed_histogram(_bucketed_histogram(df, large, buckets), large, probs))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _bucketed_histogram(df: DataFrame, columns, buckets: int) -> DataFrame:
-    """(column, bucket, value, count) with buckets from sketch quantiles."""
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    fractions = [i / buckets for i in range(1, buckets)]
-    sketch = x.agg(*[F.percentile_approx(c, fractions, 10 * buckets).alias(c) for c in columns]).first()
-    splits = []
-    for c in columns:
-        inner = sorted(set(v for v in (sketch[c] or []) if v is not None and v == v)) or [0.0]
-        splits.append([float("-inf")] + inner + [float("inf")])
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=columns,
-                            outputCols=[f"__bk_{i}" for i in range(len(columns))], handleInvalid="keep")
-    tagged = bucketizer.transform(x)
-    stacked = tagged.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), F.col(f"__bk_{i}").cast("int").alias("bucket"))
-        for i, c in enumerate(columns)])).alias("kv")).select("kv.*")
-    stacked = stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return stacked.groupBy("column", "bucket", "value").agg(F.count(F.lit(1)).alias("count"))
+    hist = hist if hist is not None else shared_histogram(df, columns, value_type)
+    return quantiles_from_bucketed_histogram(_in_ranges(hist, buckets), columns, probs)
+
+
+def _in_ranges(hist: DataFrame, buckets: int) -> DataFrame:
+    """The histogram with ``bucket``, the number of the value's range in its column."""
+    borders = hist.groupBy("column").agg(
+        F.percentile_approx("value", [i / buckets for i in range(1, buckets + 1)], 10 * buckets).alias("borders"))
+    # One row per column, each with at most ``buckets`` borders.
+    return hist.join(F.broadcast(borders), "column").select(
+        "column", "value", "count", F.size(F.filter("borders", lambda border: border < F.col("value"))).alias("bucket"))
 
 
 def quantiles_from_bucketed_histogram(hist: DataFrame, columns, probs) -> DataFrame:

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from starling.functions.numbers import whole_number_to_long
 from starling.operators.cleaning import require_non_empty
-from starling.operators.keys import number_rows
+from starling.operators.keys import buckets_for, number_rows
 from starling.session import WIDE_PLAN_SETTINGS, ensure_checkpoint_dir, session_conf
 from starling.sources.tables import append, overwrite, table_exists
 
-# Dimensions with at most this many members are broadcast into the fact join;
-# larger ones are joined with a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+# Tables of at most this many bytes are broadcast into a join; for larger ones
+# the planner chooses.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -55,12 +55,18 @@ def null_safe_on(left: DataFrame, right: DataFrame, columns) -> list:
     return [left[c].eqNullSafe(right[c]) for c in columns]
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small (``known_rows`` when the
-    caller already holds an upper bound); otherwise leave the join strategy to the
-    planner (sort-merge, or a runtime switch by adaptive execution)."""
-    rows = known_rows if known_rows is not None else df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+def data_bytes(df: DataFrame) -> int:
+    """The size of all values of ``df``: text by its length, plus 16 bytes a value."""
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    row = reduce(lambda a, b: a + b, text, F.lit(16 * len(df.columns)).cast("bigint"))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, source: DataFrame | None = None) -> DataFrame:
+    """Broadcast ``df`` only when its measured size proves it small; otherwise leave
+    the join strategy to the planner (sort-merge, or a runtime switch by adaptive
+    execution). ``source`` is a table no smaller than ``df`` that is cheaper to measure."""
+    return F.broadcast(df) if data_bytes(df if source is None else source) <= max_bytes else df
 
 
 def build_dimension(df: DataFrame, dim: Dimension) -> DataFrame:
@@ -80,14 +86,14 @@ def resolution_table(dim_table: DataFrame, dim: Dimension) -> DataFrame:
     return dim_table.groupBy(*dim.attributes).agg(F.min(dim.key).alias(dim.key))
 
 
-def new_members(df: DataFrame, dim_table: DataFrame, dim: Dimension, dim_rows: int | None = None) -> DataFrame:
+def new_members(df: DataFrame, dim_table: DataFrame, dim: Dimension) -> DataFrame:
     """Attribute tuples of ``df`` that ``dim_table`` lacks (null-safe, text exact)."""
     members = build_dimension(df, dim)
-    existing = sized_broadcast(dim_table.select(*dim.attributes).distinct(), known_rows=dim_rows)
+    existing = sized_broadcast(dim_table.select(*dim.attributes).distinct(), source=dim_table)
     return members.join(existing, null_safe_on(members, existing, dim.attributes), "left_anti")
 
 
-def resolve_keys(df: DataFrame, dim_tables: dict, spec: StarSpec, dim_rows: dict | None = None) -> DataFrame:
+def resolve_keys(df: DataFrame, dim_tables: dict, spec: StarSpec) -> DataFrame:
     """Add each dimension's key to every row by an inner, null-safe equi-join on
     its attributes. Every row finds exactly one member when the dimensions were
     built from ``df``, so no row is lost or repeated."""
@@ -95,7 +101,7 @@ def resolve_keys(df: DataFrame, dim_tables: dict, spec: StarSpec, dim_rows: dict
     for dim in spec.dimensions:
         res = resolution_table(dim_tables[dim.name], dim)
         renamed = res.select(F.col(dim.key), *[F.col(a).alias(f"__d_{a}") for a in dim.attributes])
-        right = sized_broadcast(renamed, known_rows=(dim_rows or {}).get(dim.name))
+        right = sized_broadcast(renamed, source=dim_tables[dim.name])
         cond = [out[a].eqNullSafe(right[f"__d_{a}"]) for a in dim.attributes]
         out = out.join(right, cond, "inner").drop(*[f"__d_{a}" for a in dim.attributes])
     return out
@@ -121,7 +127,7 @@ def merge_dimension(spark: SparkSession, df: DataFrame, dim: Dimension, path: st
         current = spark.read.parquet(path)
         stats = current.agg(F.max(dim.key).alias("m"), F.count(F.lit(1)).alias("n")).first()
         max_id, before = stats["m"] or 0, stats["n"]
-        fresh = number_members(new_members(df, current, dim, dim_rows=before), dim, first_id=max_id + 1)
+        fresh = number_members(new_members(df, current, dim), dim, first_id=max_id + 1)
         append(fresh, path)
         after = spark.read.parquet(path).count()
         return after - before, after
@@ -139,7 +145,7 @@ def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarS
     for dim in spec.dimensions:
         appended[dim.name], sizes[dim.name] = merge_dimension(spark, clean, dim, f"{model_dir}/{dim.name}")
     dims = {d.name: spark.read.parquet(f"{model_dir}/{d.name}") for d in spec.dimensions}
-    fact = build_fact(clean, dims, spec, sizes)
+    fact = build_fact(clean, dims, spec)
     with session_conf(spark, WIDE_PLAN_SETTINGS):
         overwrite(fact, f"{model_dir}/{spec.fact}")
     rows = [(d.name, sizes[d.name], appended[d.name]) for d in spec.dimensions]
@@ -147,16 +153,16 @@ def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarS
     return spark.createDataFrame(rows, "table string, rows bigint, new_members bigint")
 
 
-def build_fact(clean: DataFrame, dim_tables: dict, spec: StarSpec, dim_rows: dict | None = None) -> DataFrame:
+def build_fact(clean: DataFrame, dim_tables: dict, spec: StarSpec) -> DataFrame:
     """Fact rows: one per clean row, keys resolved, columns projected, ids 1..n."""
-    projected = project_fact(resolve_keys(clean, dim_tables, spec, dim_rows), spec)
+    projected = project_fact(resolve_keys(clean, dim_tables, spec), spec)
     # Numbering reads its input several times (histogram, bucket sizes, expansion);
     # a reliable checkpoint in the shared checkpoint folder keeps the five joins
     # from being recomputed and cuts the lineage of the long plan.
     ensure_checkpoint_dir(clean.sparkSession)
     with session_conf(clean.sparkSession, WIDE_PLAN_SETTINGS):
         projected = projected.checkpoint(eager=True)
-    numbered = number_rows(projected, spec.fact_id)
+    numbered = number_rows(projected, spec.fact_id, buckets=buckets_for(projected.count()))
     return numbered.select(spec.fact_id, *[n for n, _ in spec.fact_columns])
 
 

@@ -208,13 +208,14 @@ def star_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     the denormalised fact does not reproduce (multiset difference)."""
     clean, model, _ = _build(spark, data_dir, incremental=False)
     fact, dims = read_star(spark, model)
-    repeated = [t.groupBy(k).count().where("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("v"))
+    repeated = [t.groupBy(k).count().where("count > 1").agg(F.count(F.lit(1)).alias("v"))
                 for t, k in [(dims[d.name], d.key) for d in STAR.dimensions] + [(fact, STAR.fact_id)]]
     repeated_ids = reduce(lambda a, b: a.unionByName(b), repeated).agg(F.sum("v").alias("repeated_ids"))
     orphan_parts = []
     for d in STAR.dimensions:
         keys = dims[d.name].select(F.col(d.key).alias("__k")).distinct()
-        orphan_parts.append(fact.join(sized_broadcast(keys), fact[d.key] == F.col("__k"), "left_anti")
+        used = fact.select(d.key).distinct()
+        orphan_parts.append(used.join(keys, used[d.key] == F.col("__k"), "left_anti")
                             .agg(F.count(F.lit(1)).alias("v")))
     orphan_keys = reduce(lambda a, b: a.unionByName(b), orphan_parts).agg(F.sum("v").alias("orphan_keys"))
     compare = [c for c in STAR_CLEAN_COLUMNS]

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starling.operators import profiling as prof
 from starling.operators import sketches
 from starling.operators.cleaning import EmptyInputError, dedup_rows, fill_values, impute, require_non_empty
-from starling.operators.keys import number_in_order, number_rows
+from starling.operators.keys import buckets_for, number_in_order, number_rows
 from starling.operators.quantiles import exact_quantiles
 from starling.operators.ranking import code_point_order, rank_by_count
+from starling.operators.star import data_bytes, sized_broadcast
 
 
 def nums(spark, values, name="x"):
@@ -101,11 +102,11 @@ def test_kde_matches_direct_sum(spark):
     assert prof.kde(nums(spark, [4.0, 4.0]), ["x"]).count() == 0
 
 
-@pytest.mark.parametrize("max_sorted", [1_000_000, 10])
-def test_exact_quantiles_many_values(spark, max_sorted):
+@pytest.mark.parametrize("buckets", [1, 16, 64])
+def test_exact_quantiles_many_values(spark, buckets):
     vals = [float(v) for v in range(1, 1002)] + [7.0] * 500 + [None]
     got = {r["p"]: r["value"] for r in exact_quantiles(nums(spark, vals), ["x"], [0.0, 0.1, 0.33, 0.5, 0.9, 1.0],
-                                                       buckets=16, max_sorted_values=max_sorted).collect()}
+                                                       buckets=buckets).collect()}
     s = sorted(v for v in vals if v is not None)
     for p, v in got.items():
         pos = (len(s) - 1) * p
@@ -128,6 +129,21 @@ def test_number_rows_dense_repeatable_and_skewed(spark):
     assert sorted(r["id"] for r in c.collect()) == [11, 12]
 
 
+def test_buckets_grow_with_the_table(spark):
+    assert [buckets_for(n) for n in (0, 10**6, 256 * 10**6, 256 * 10**6 + 1, 10**12)] == [256, 256, 256, 512, 1 << 20]
+    df = spark.range(1000).withColumn("x", F.col("id") % 300).drop("id")
+    for buckets in (4, 512):
+        ids = [[tuple(r) for r in number_rows(part, "id", buckets=buckets).orderBy("id").collect()] for part in (df, df.repartition(3))]
+        assert ids[0] == ids[1] and [r[0] for r in ids[0]] == list(range(1, 1001))
+
+
+def test_broadcast_is_decided_by_bytes(spark):
+    df = spark.createDataFrame([("a" * 1000,), (None,)], "x string")
+    assert data_bytes(df) == 1032
+    assert "ResolvedHint" in sized_broadcast(df, 1032)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in sized_broadcast(df, 1031)._jdf.queryExecution().analyzed().toString()
+
+
 def test_number_in_order(spark):
     rows = [("b", 5), ("a", 3), ("a", 1), ("b", 2), (None, 4)]
     df = spark.createDataFrame(rows, "f string, n long")
