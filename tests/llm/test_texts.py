@@ -28,6 +28,9 @@ def test_ids_equal_plain_merging(codecs, text):
     ids = own.encode(text).tolist()
     assert ids == plain.encode_ordinary(text)
     assert own.decode(ids) == text
+    own.chunks.clear()
+    own.prepare([text])  # words side by side
+    assert own.encode(text).tolist() == ids
 
 
 def test_utf8_stream_holds_back_open_characters():
