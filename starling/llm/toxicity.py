@@ -63,8 +63,23 @@ _TOKEN = re.compile(r"\w+(?:['’-]\w+)*")
 STEMS = range(4, 10)
 
 
-def _alternatives(entries) -> str:
-    return "|".join(re.escape(e[:-1]) + r"\w*" if e.endswith("*") else re.escape(e) for e in sorted(entries))
+def _branch(tails) -> str:
+    """A pattern of all ``tails``, branching letter by letter, so that a long list takes little more time than a short one."""
+    if len(tails) == 1:
+        tail = next(iter(tails))
+        return re.escape(tail[:-1]) + r"\w*" if tail.endswith("*") else re.escape(tail)
+    following: dict[str, set[str]] = {}
+    for tail in tails:
+        following.setdefault(tail[:1], set()).add(tail[1:])
+    return "(?:" + "|".join(r"\w*" if letter == "*" else re.escape(letter) + _branch(rest) for letter, rest in sorted(following.items())) + ")"
+
+
+def _word_search(entries) -> re.Pattern:
+    """Finds whole words. The first letter comes before the test for a word's start: that lets the search skip to such letters."""
+    following: dict[str, set[str]] = {}
+    for entry in entries:
+        following.setdefault(entry[0], set()).add(entry[1:])
+    return re.compile("|".join(rf"{re.escape(letter)}(?<!\w{re.escape(letter)}){_branch(rest)}(?!\w)" for letter, rest in sorted(following.items())))
 
 
 def build_automaton() -> tuple[dict[tuple[tuple, str], tuple], tuple]:
@@ -117,12 +132,12 @@ class Grammar:
 
     @cached_property
     def hit(self) -> re.Pattern:
-        return re.compile(rf"(?<!\w)(?:{_alternatives({*self.insults, *self.doubtful, *THREATS.split()})})(?!\w)")
+        return _word_search({*self.insults, *self.doubtful, *THREATS.split()})
 
     @cached_property
     def classes(self) -> list[tuple[str, re.Pattern]]:
         lists = (("I", self.insults), ("T", THREATS.split()), ("D", self.doubtful), ("N", NEGATIONS.split()), ("R", REPORTS.split()), ("Y", TARGETS.split()))
-        return [(symbol, re.compile(_alternatives(words))) for symbol, words in lists if words]
+        return [(symbol, re.compile(_branch(set(words)))) for symbol, words in lists if words]
 
     def symbol(self, word: str) -> str:
         found = self.known.get(word)
