@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -88,6 +89,15 @@ def test_quality_verdicts(spark):
     assert out[900].base_failed and not out[901].kept and not out[902].base_failed and not out[902].kept
 
 
+def test_copies_do_not_narrow_the_band(spark):
+    draw = random.Random(1)
+    words = ["".join(draw.choices("abcdeilmnorstu", k=draw.randint(2, 9))) for _ in range(400)]
+    texts = [" ".join(draw.choices(words, k=150)) for _ in range(60)]
+    rows = [(i, t, "de") for i, t in enumerate(texts + texts[:1] * 200)]
+    out = quality.rate_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(out) == 260 and all(r.kept for r in out if 0 < r.doc_id < 60)
+
+
 def test_grammar_reads_clauses():
     grammar = toxicity.Grammar()
     kind = lambda text: {toxicity.KINDS[i] for i, n in enumerate(grammar.kinds(text)) if n}
