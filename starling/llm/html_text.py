@@ -1,12 +1,12 @@
 """The main text of web pages, by wrappers learnt from each host's own pages.
 
 Pages of one host share a template. Their DOM trees are aligned by simple tree
-matching, which pairs equal elements in order so that the most nodes match, and merged
-into one wrapper per host. A node whose text is the same on all pages belongs to the
-template; one whose text varies is a slot. The content region is the innermost container with most
-of the slots' text, outside of elements that by name or class are menus, notices, adverts,
-comments and the like. A page gives the text blocks of that region, except template nodes seen on
-many pages. Where a host has one page, or the region is missing, the page's own tree is used.
+matching, which pairs equal elements in order so that the most nodes match, texts that are
+the same before others, and merged into one wrapper per host. A text that more than half of the host's pages
+show at the same place belongs to the template, unless it stands in an ``article`` element. So does an element that by name or class is a menu, notice, advert,
+comment box or the like, if more than half of the pages have it and the article isn't inside. A page gives all its
+other text blocks. Pages with the same content count once, so copies of an article aren't taken for
+template. A page that has nothing but template gives all it has.
 
 Wrappers are first merged within each task, so a host with most of the pages sends only one small
 tree per task. Null and empty html, and pages without text, give the empty text. Nesting deeper than
@@ -16,6 +16,7 @@ tree per task. Null and empty html, and pages without text, give the empty text.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -25,26 +26,30 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-CONTAINERS = frozenset("html body div article main section center table tbody tr td".split())
-NEVER_TEXT = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg canvas object dialog menu title".split())
-#: Words in class, id or role that mark what isn't the article.
+#: Never template as a whole, whatever their class.
+WHOLE = frozenset("html body main article h1".split())
+#: These tell where the article is.
+ARTICLE = frozenset("main article h1".split())
+NEVER_TEXT = frozenset("head script style noscript template nav footer aside button select textarea iframe svg canvas object dialog menu title".split())
+#: Words in class, id or role of elements that often aren't the article.
 MARKS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header masthead menu modal nav navbar navigation "
                   "newsletter notice popup promo related replies share sharing sidebar social sponsored subscribe toolbar widget".split())
 #: An open element that a new one of these names closes.
 CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 DEEPEST = 60
-#: A container takes the region over from its parent if it has this share of the varying text.
-REGION_SHARE = 0.6
-#: Constant text inside the region counts as template only if so many pages show it.
-TEMPLATE_PAGES = 25
+#: So many different texts of a node are counted; one that most pages show is always among them.
+TEXTS = 16
+#: Runs of siblings with more possible pairs than this are paired in plain order.
+MOST_PAIRS = 40_000
 
 
 class Page(HTMLParser):
-    """``blocks``: (path of labels, text) in page order, without what can't be the article."""
+    """``blocks``: (path of labels, numbers of these elements, text) in page order, without what is never text.
+    A label is the element's name, with a mark if it has one."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.path, self.hidden, self.blocks, self.words = [], [], [], []
+        self.path, self.numbers, self.hidden, self.blocks, self.words, self.seen = [], [], [], [], [], 0
         self.feed(html)
         self.close()
         self.flush()
@@ -52,7 +57,7 @@ class Page(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.blocks.append((tuple(self.path[:DEEPEST]), text))
+            self.blocks.append((tuple(self.path[:DEEPEST]), tuple(self.numbers[:DEEPEST]), text))
         self.words = []
 
     def handle_starttag(self, tag, attrs):
@@ -67,13 +72,17 @@ class Page(HTMLParser):
         if ends or "p" in self.path[-1:]:
             while self.path and self.path[-1].split(".")[0] in (ends or {"p"}) | {"p"}:
                 self.leave()
-        marks = {w for name, value in attrs if name in ("class", "id", "role") for w in (value or "").lower().replace("-", " ").replace("_", " ").split()}
-        hides = tag in NEVER_TEXT or bool(marks & MARKS) or tag == "header" and not any(p.startswith(("article", "main")) for p in self.path)
-        self.path.append(f"{tag}.{min(marks)}" if marks else tag)
-        self.hidden.append(hides or bool(self.hidden and self.hidden[-1]))
+        marks = {w.strip("0123456789-_") for name, value in attrs if name in ("class", "id", "role") for w in (value or "").lower().split() if not MARKS.isdisjoint(w.replace("_", "-").split("-"))}
+        if tag == "form" or tag == "header" and not any(p.split(".")[0] in ("article", "main") for p in self.path):
+            marks |= {tag}
+        self.path.append(f"{tag}.{min(marks)}" if marks and tag not in WHOLE else tag)
+        self.seen += 1
+        self.numbers.append(self.seen)
+        self.hidden.append(tag in NEVER_TEXT or bool(self.hidden and self.hidden[-1]))
 
     def leave(self) -> None:
         self.path.pop()
+        self.numbers.pop()
         self.hidden.pop()
 
     def handle_endtag(self, tag):
@@ -91,35 +100,86 @@ class Page(HTMLParser):
             self.words.append(data)
 
 
-#: A tree node is [label, pages, hash of the text or 0 if it varies, code points, children].
-def tree_of(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    """The page's DOM tree, with neighbouring elements of the same label as one."""
-    root = ["", 1, 1, 0, []]
-    for path, text in blocks:
-        node = root
-        for label in path:
-            found = next((child for child in node[4] if child[0] == label), None)
-            if found is None:
-                found = [label, 1, 1, 0, []]
-                node[4].append(found)
-            node = found
-        code = crc32(text.encode("utf-8", "replace")) | 1 << 32
-        node[2] = code if node[3] == 0 or node[2] == code else 0
-        node[3] += len(text)
+#: A tree node is [label, pages, code points, {hash of a text: pages that show it}, children]. Texts are leaves without a label.
+def tree_of(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> list:
+    """The page's DOM tree, as far as it holds text."""
+    root = ["", 1, 0, {}, []]
+    line, before = [root], ()
+    for path, numbers, text in blocks:
+        same = 0
+        while same < min(len(numbers), len(before)) and numbers[same] == before[same]:
+            same += 1
+        del line[same + 1:]
+        for label in path[same:]:
+            line.append([label, 1, 0, {}, []])
+            line[-2][4].append(line[-1])
+        line[-1][4].append(["", 1, 0, {code_of(text): 1}, []])
+        for node in [*line, line[-1][4][-1]]:
+            node[2] += len(text)
+        before = numbers
     return root
 
 
-def matched(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: how many nodes of two trees can be paired in order, and the pairs of children."""
-    if a[0] != b[0]:
-        return 0, []
-    rows, columns = a[4], b[4]
-    weight = [[matched(x, y)[0] for y in columns] for x in rows]
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    for i in range(len(rows)):
-        for j in range(len(columns)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weight[i][j])
-    pairs, i, j = [], len(rows), len(columns)
+def code_of(text: str) -> str:
+    return f"{crc32(text.encode('utf-8', 'replace')):x}.{len(text):x}"
+
+
+def only_texts(node: list) -> dict[str, int] | None:
+    """The texts of a leaf, or of an element that holds nothing but one; None for others."""
+    return node[3] if not node[0] else node[4][0][3] if len(node[4]) == 1 and not node[4][0][0] else None
+
+
+def same_texts(a: list[list], b: list[list]) -> list[tuple[int, int]]:
+    """The longest run, in order, of pairs of siblings whose usual text is the same."""
+    usual = lambda node: (node[0], max(texts, key=texts.get)) if (texts := only_texts(node)) else None
+    where: dict[tuple, int] = {}
+    for i, node in enumerate(a):
+        where.setdefault(usual(node), i)
+    where.pop(None, None)
+    ends, chains = [], []
+    for j, node in enumerate(b):
+        i = where.get(usual(node))
+        if i is not None:
+            at = bisect_left(ends, i)
+            ends[at:at + 1] = [i]
+            chains[at:at + 1] = [((i, j), chains[at - 1] if at else None)]
+    pairs, chain = [], chains[-1] if chains else None
+    while chain:
+        pairs.append(chain[0])
+        chain = chain[1]
+    return pairs[::-1]
+
+
+def aligned(a: list[list], b: list[list]) -> list[tuple[int, int]]:
+    """Pairs of siblings in order, by simple tree matching between those with the same text."""
+    pairs, i, j = [], 0, 0
+    for x, y in [*same_texts(a, b), (len(a), len(b))]:
+        # elements with one text each match equally well, so equal ones at either end can be paired at once
+        flat = lambda p, q: a[p][0] == b[q][0] and only_texts(a[p]) is not None and only_texts(b[q]) is not None
+        while i < x and j < y and flat(i, j):
+            pairs.append((i, j))
+            i, j = i + 1, j + 1
+        p, q, last = x, y, []
+        while p > i and q > j and flat(p - 1, q - 1):
+            p, q = p - 1, q - 1
+            last.append((p, q))
+        pairs += [(i + m, j + n) for m, n in best_pairs(a[i:p], b[j:q])] + last[::-1]
+        if x < len(a):
+            pairs.append((x, y))
+        i, j = x + 1, y + 1
+    return pairs
+
+
+def best_pairs(a: list[list], b: list[list]) -> list[tuple[int, int]]:
+    if len(a) == len(b) == 1:
+        return [(0, 0)] if a[0][0] == b[0][0] else []
+    if len(a) * len(b) > MOST_PAIRS:
+        return [(i, i) for i, (x, y) in enumerate(zip(a, b, strict=False)) if x[0] == y[0]]
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + matched(x, y))
+    pairs, i, j = [], len(a), len(b)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -128,55 +188,61 @@ def matched(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
         else:
             i, j = i - 1, j - 1
             pairs.append((i, j))
-    return 1 + best[-1][-1], pairs[::-1]
+    return pairs[::-1]
+
+
+def matched(a: list, b: list) -> int:
+    """How many nodes of two trees can be paired in order; texts that are the same count twice."""
+    if a[0] != b[0]:
+        return 0
+    return 1 + (not a[0] and not a[3].keys().isdisjoint(b[3])) + sum(matched(a[4][i], b[4][j]) for i, j in aligned(a[4], b[4]))
 
 
 def merged(a: list, b: list) -> list:
     """The wrapper of two aligned trees; what only one of them has stays, in order."""
     children, i, j = [], 0, 0
-    for x, y in [*matched(a, b)[1], (len(a[4]), len(b[4]))]:
+    for x, y in [*aligned(a[4], b[4]), (len(a[4]), len(b[4]))]:
         children += a[4][i:x] + b[4][j:y]
         if x < len(a[4]):
             children.append(merged(a[4][x], b[4][y]))
         i, j = x + 1, y + 1
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else 0, a[3] + b[3], children]
-
-
-def varying(node: list) -> int:
-    """Code points of slots; on a single page all text counts."""
-    return (node[3] if node[1] == 1 or node[2] == 0 else 0) + sum(map(varying, node[4]))
-
-
-def region_of(wrapper: list) -> tuple[list[str], list[list[str]]]:
-    """The path of the content region, and the template nodes inside it."""
-    path, node = [], wrapper
-    while node[4]:
-        best = max(node[4], key=varying)
-        if best[0].split(".")[0] not in CONTAINERS or varying(best) < REGION_SHARE * max(1, varying(node)):
-            break
-        path.append(best[0])
-        node = best
-    constant = []
+    texts = a[3] | {code: n + a[3].get(code, 0) for code, n in b[3].items()}
+    if len(texts) > TEXTS:
+        less = sorted(texts.values())[-TEXTS - 1]
+        texts = {code: n - less for code, n in texts.items() if n > less}
+    return [a[0], a[1] + b[1], a[2] + b[2], texts, children]
+
+
+def template_of(wrapper: list) -> tuple[list[list[str]], list[list]]:
+    """Paths of the elements that are template as a whole, and (path, hash) of each template text."""
+    pages = wrapper[1]
+    constant = lambda node: [code for code, n in node[3].items() if pages > 1 and 2 * n > pages]
+    # a heading that most pages share is the site's name
+    holds = lambda node: node[0].split(".")[0] in ARTICLE and not (node[0] == "h1" and any(map(constant, node[4]))) or any(map(holds, node[4]))
+    elsewhere = holds(wrapper)
+    elements, texts = [], []
 
     def look(node: list, at: list[str]) -> None:
-        if node[3] and node[2] > 1 and node[1] >= TEMPLATE_PAGES:
-            constant.append(at)
+        if "." in node[0] and 2 * node[1] > pages and not holds(node) and (elsewhere or 2 * node[2] < wrapper[2]):
+            elements.append(at)
+            return
+        if "article" not in at:
+            texts.extend([at, code] for code in constant(node))
         for child in node[4]:
-            look(child, [*at, child[0]])
+            look(child, [*at, child[0]] if child[0] else at)
 
-    look(node, path)
-    return path, constant
+    look(wrapper, [])
+    return elements, texts
 
 
 def main_text(html: str | None, rules: str | None) -> str:
     """The text of a page by the rules of its host."""
     blocks = Page(html or "").blocks
-    for path, constant in ([json.loads(rules)] if rules else []) + [region_of(tree_of(blocks))]:
-        path, template = tuple(path), {tuple(c) for c in constant}
-        inside = [text for at, text in blocks if at[:len(path)] == path and at not in template]
-        if inside:
-            return "\n".join(inside)
-    return ""
+    elements, texts = json.loads(rules) if rules else template_of(tree_of(blocks))
+    elements, texts = set(map(tuple, elements)), {(tuple(path), code) for path, code in texts}
+    own = [(path, text) for path, _, text in blocks if not any(path[:n] in elements for n in range(1, len(path) + 1))] if elements else [(path, text) for path, _, text in blocks]
+    left = [text for path, text in own if (path, code_of(text)) not in texts] if texts else []
+    return "\n".join(left or [text for _, text in own] or [text for _, _, text in blocks])
 
 
 def host(url: str = "url") -> F.Column:
@@ -185,30 +251,37 @@ def host(url: str = "url") -> F.Column:
 
 def learn_wrappers(pages: DataFrame, most_hosts: int = 2000) -> DataFrame:
     """(host, rules) for every host. Each task merges the trees of its own pages first; a wrapper's size depends on the host's layouts, not on its pages."""
-    def send(trees):
-        return pa.RecordBatch.from_arrays([pa.array(list(trees), pa.string()), pa.array([json.dumps(t) for t in trees.values()], pa.string())], names=["host", "tree"])
+    def send(trees, made=json.dumps):
+        return pa.RecordBatch.from_arrays([pa.array(list(trees), pa.string()), pa.array(map(made, trees.values()), pa.string())], names=["host", "tree"])
+
+    def read(batches):
+        for batch in batches:
+            trees = [json.dumps(tree_of(Page(html.as_py() or "").blocks)) for html in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(trees, pa.string())], names=["host", "tree"])
+
+    def add(trees, batch):
+        for name, tree in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            own = json.loads(tree.as_py())
+            if own[4]:
+                trees[name] = merged(trees[name], own) if name in trees else own
 
     def align(batches):
         trees: dict[str, list] = {}
         for batch in batches:
-            for name, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                own = tree_of(Page(html.as_py() or "").blocks)
-                trees[name] = merged(trees[name], own) if name in trees else own
-                if len(trees) >= most_hosts:
-                    yield send(trees)
-                    trees = {}
+            add(trees, batch)
+            if len(trees) >= most_hosts:
+                yield send(trees)
+                trees = {}
         yield send(trees)
 
     def join(batches):
         trees: dict[str, list] = {}
         for batch in batches:
-            for name, tree in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                own = json.loads(tree.as_py())
-                trees[name] = merged(trees[name], own) if name in trees else own
-        yield pa.RecordBatch.from_arrays([pa.array(list(trees), pa.string()), pa.array([json.dumps(region_of(t)) for t in trees.values()], pa.string())], names=["host", "rules"])
+            add(trees, batch)
+        yield send(trees, lambda tree: json.dumps(template_of(tree)))
 
-    partial = pages.select(host().alias("host"), "html").mapInArrow(align, "host string, tree string")
-    return partial.repartition("host").mapInArrow(join, "host string, rules string")
+    contents = pages.select(host().alias("host"), "html").mapInArrow(read, "host string, tree string").distinct()
+    return contents.mapInArrow(align, "host string, tree string").repartition("host").mapInArrow(join, "host string, tree string").withColumnRenamed("tree", "rules")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -124,6 +124,21 @@ def test_page_text(spark):
     assert (out[9].text, out[10].text, out[11].text, out[12].text) == ("", "", "only this", "deep")
 
 
+def texts_of(spark, pages: dict[str, list[str]]) -> dict[str, list[str]]:
+    rows = [(f"{name} {i:03}", f"http://{name}.example/{i}", html) for name, own in pages.items() for i, html in enumerate(own)]
+    out = sorted(html_text.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect())
+    return {name: [r.text for r in out if r.page_id.split()[0] == name] for name in pages}
+
+
+def test_all_parts_of_an_article_stay(spark):
+    section = "<section><p>part {0} " + "long text {0} " * 20 + "</p></section>"
+    pages = {"sections": "<article><h1>Title {0}</h1><p>Lead {0}</p>" + section * 3 + "</article>",
+             "table": "<body><p>Before {0}</p><table><tr><td>" + "cell {0} " * 40 + "</td></tr></table><p>After {0}</p></body>"}
+    out = texts_of(spark, {name: [page.format(i) for i in range(6)] for name, page in pages.items()})
+    assert all(t.startswith(f"Title {i}\nLead {i}\npart {i}") and t.count("part") == 3 for i, t in enumerate(out["sections"]))
+    assert all(t.startswith(f"Before {i}\ncell") and t.endswith(f"After {i}") for i, t in enumerate(out["table"]))
+
+
 def test_warc_derivatives(spark):
     body = gzip.compress("<p>Café</p><script>x</script><a href='/'>more</a>".encode("latin-1"))
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nContent-Encoding: gzip\r\n\r\n" + body
