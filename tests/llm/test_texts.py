@@ -139,6 +139,13 @@ def test_all_parts_of_an_article_stay(spark):
     assert all(t.startswith(f"Before {i}\ncell") and t.endswith(f"After {i}") for i, t in enumerate(out["table"]))
 
 
+def test_class_words_do_not_hide_the_article(spark):
+    pages = {"body": "<body class='right-sidebar'><p>Text {0}</p></body>", "article": "<article class='post has-comments'><p>Text {0}</p></article>",
+             "wrapper": "<div class='page with-sidebar'><h1>Text {0}</h1></div><div class='sidebar'>Other {0}</div>", "plain": "<h1>Site</h1><div class='no-ads'><p>Text {0}</p></div>"}
+    out = texts_of(spark, {name: [page.format(i) for i in range(n)] for name, page in pages.items() for n in [4]} | {"alone": [pages["body"].format(0)]})
+    assert all(own == [f"Text {i}" for i in range(len(own))] for own in out.values())
+
+
 def test_warc_derivatives(spark):
     body = gzip.compress("<p>Café</p><script>x</script><a href='/'>more</a>".encode("latin-1"))
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nContent-Encoding: gzip\r\n\r\n" + body
