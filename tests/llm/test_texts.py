@@ -146,6 +146,16 @@ def test_class_words_do_not_hide_the_article(spark):
     assert all(own == [f"Text {i}" for i in range(len(own))] for own in out.values())
 
 
+def test_constant_siblings_are_template(spark):
+    def page(i):
+        notice = "<p>All rights reserved</p>"
+        return f"<body><div>Home News</div><div>{notice * (i % 2)}" + "".join(f"<p>Text {i} {k}</p>" for k in range(1 + i % 3)) + f"{notice * (1 - i % 2)}</div></body>"
+    out = texts_of(spark, {f"h{n}": [page(i) for i in range(n)] for n in (2, 24, 25)} | {"copies": [page(0)] * 5 + [page(1)]})
+    for name in ("h2", "h24", "h25"):
+        assert out[name] == ["\n".join(f"Text {i} {k}" for k in range(1 + i % 3)) for i in range(len(out[name]))]
+    assert out["copies"] == ["Text 0 0"] * 5 + ["Text 1 0\nText 1 1"]
+
+
 def test_warc_derivatives(spark):
     body = gzip.compress("<p>Café</p><script>x</script><a href='/'>more</a>".encode("latin-1"))
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nContent-Encoding: gzip\r\n\r\n" + body
