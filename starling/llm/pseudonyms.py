@@ -35,8 +35,11 @@ PATTERNS = {
     "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/-]|\.\d)",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+#: Groups of digits that may hold a card number, up to where another kind of value begins.
+PATTERNS["card"] = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{'|'.join(PATTERNS[k] for k in ('phone', 'date', 'ip', 'ssn'))})\d++)*(?![\w-])"
+#: How card numbers are written: unbroken, or in the groups printed on cards with one separator throughout.
+CARD = r"^(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{6}\1\d{4,5}))$"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -85,15 +88,32 @@ def luhn_sum(digits: Column, first_weight: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def is_card(value: Column) -> Column:
+    """Whether the 13 to 19 digits of ``value`` end in a valid check digit."""
+    return let(F.regexp_replace(value, "[^0-9]", ""), lambda digits: F.length(digits).between(13, 19) & (luhn_sum(digits, 1) % 10 == 0))
+
+
 def card_pseudonym(value: Column, key: str) -> Column:
+    """Card numbers among the groups of ``value`` replaced: those in a usual form, or else all groups together."""
     def checked(body: Column) -> Column:
         return F.concat(body, ((10 - luhn_sum(body, 2) % 10) % 10).cast("string"))
 
-    def of(digits: Column) -> Column:
-        body = permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), "card", key)
-        return F.when(luhn_sum(digits, 1) % 10 == 0, let(let(body, checked), lambda new: refilled(value, new))).otherwise(value)
+    def changed(card: Column) -> Column:
+        return let(F.regexp_replace(card, "[^0-9]", ""), lambda digits: let(let(permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), "card", key), checked),
+                                                                            lambda new: refilled(card, new)))
 
-    return let(F.regexp_replace(value, "[^0-9]", ""), of)
+    def of(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            tried = F.transform(F.sequence(F.lit(5), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, i, n), ""))
+            cards = F.filter(tried, lambda t: F.when(F.rtrim(F.regexp_replace(t, "-$", "")).rlike(CARD), is_card(t)).otherwise(False))
+            taken = lambda found: F.when(F.size(found) > 0, F.struct(F.concat(state["text"], changed(found[0])).alias("text"), (i + F.regexp_count(found[0], F.lit("[0-9]+"))).alias("next")))
+            return F.when(i < state["next"], state).otherwise(F.coalesce(let(cards, taken), F.struct(F.concat(state["text"], groups[i - 1]).alias("text"), (i + 1).alias("next"))))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda state: state["text"])
+
+    usual = let(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), of)
+    return let(usual, lambda new: F.when((new == value) & is_card(value), changed(value)).otherwise(new))
 
 
 def number_pseudonym(value: Column, kind: str, kept: int, key: str) -> Column:
@@ -141,8 +161,8 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, by the first pattern that it matches as a whole."""
     out = {"email": email_pseudonym(value, key), "phone": number_pseudonym(value, "phone", 10, key), "date": date_pseudonym(value, key),
            "ip": ip_pseudonym(value, key), "ssn": number_pseudonym(value, "ssn", 9, key), "card": card_pseudonym(value, key)}
-    chosen = value
-    for kind in reversed(PATTERNS):
+    chosen = out.pop("card")  # a value that is nothing else
+    for kind in reversed(out):
         chosen = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), out[kind]).otherwise(chosen)
     return chosen
 

@@ -61,6 +61,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[6].text.endswith("@example.com") and "a.b" not in out[6].text
 
 
+def test_cards_beside_other_numbers(spark):
+    """The card numbers are the usual made-up test numbers."""
+    rows = ["{} 12/27", "{} 123", "3 {}", "1234 {} 99", "{} {}", "{} 555 123 4567", "{}"]
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "378282246310005", "3782 822463 10005"]
+    df = spark.createDataFrame([(row, card, row.replace("{}", card)) for row in rows for card in cards], "row string, card string, text string")
+    for r in pseudonyms.pseudonymise(df, "key", found="n").collect():
+        assert r.card not in r.text and r.n >= 1 and len(r.text) == len(r.row.replace("{}", r.card)), r
+        if "555" in r.row:
+            assert "555 123 4567" not in r.text
+        else:
+            assert re.fullmatch(re.escape(r.row).replace(r"\{\}", re.sub(r"\d", r"\\d", r.card)), r.text), r
+
+
 def test_pseudonyms_are_a_permutation(spark):
     df = spark.range(1000).selectExpr("id", "concat(lpad(id, 3, '0'), '-00-0000') text")
     assert pseudonyms.pseudonymise(df, "key").select("text").distinct().count() == 1000
