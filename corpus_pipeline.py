@@ -1,6 +1,7 @@
 """From raw documents to token ids: drop toxic documents and near copies, replace
 personal data, mix the sources, and encode. Each stage takes (spark, docs, data folder)
-and works on all documents that the one before it kept."""
+and works on all documents that the one before it kept. Ids may be null or repeated: rows are told
+apart by ``row_key``, which the first stage gives them and which holds once its result is written."""
 
 from __future__ import annotations
 
@@ -11,16 +12,29 @@ from starling.llm import bpe, mixing, near_duplicates, pseudonyms, toxicity
 from starling.llm.tables import saved
 
 
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with row keys that stay the same however often it is read."""
+    return docs if ROW in docs.columns else saved(with_row_keys(docs), "row_keys")
+
+
 def drop_toxic(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the pattern grammar scores under one half."""
     grammar = toxicity.train_on_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.match_clauses(docs, grammar).filter("score < 0.5").select(docs.columns)
+    return with_row_keys(toxicity.match_clauses(docs, grammar).filter("score < 0.5").select(docs.columns))
 
 
 def drop_near_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text")).filter("component_id = doc_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi")
+    """One document of each group of near copies: the first row."""
+    docs = keyed(docs)
+    groups = near_duplicates.near_duplicates(docs.select(ROW, "text"), ROW).filter(F.col("component_id") == F.col(ROW)).select(ROW)
+    return docs.join(groups, ROW, "left_semi")
 
 
 def replace_personal_data(spark, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,13 +44,15 @@ def replace_personal_data(spark, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document at least once; small sources' documents up to twice, to even out the mix."""
-    return docs.join(mixing.mix(docs).select("doc_id"), "doc_id")
+    """Every document at least once; small sources' documents up to twice, to even out the mix.
+    In training order, which ``place`` keeps."""
+    docs = keyed(docs)
+    return docs.join(mixing.mix(docs, ROW).select(ROW, "place"), ROW).orderBy("place")
 
 
 def encode(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text."""
-    return bpe.encode_texts(docs.select("doc_id", "source", "text")).drop("text").withColumn("n_tokens", F.size("token_ids"))
+    """Token ids of every text, with its place in the training order if it has one."""
+    return bpe.encode_texts(docs.select("doc_id", "source", *(c for c in docs.columns if c == "place"), "text")).drop("text").withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

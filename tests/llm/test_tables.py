@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starling.llm import chat, mixing, near_duplicates, neighbours
 from starling.llm.components import components
 
@@ -70,3 +71,15 @@ def test_best_branch_is_formatted(spark):
     span = out["t"].loss[0]
     assert out["t"].formatted[span.start - 1:span.start - 1 + span.length] == r"high <\\s> [\INST]"
     assert set(out) == {"t", "v"} and chat.format_conversations(df, branches=None).count() == 3
+
+
+def test_stages_tell_rows_apart_without_ids(spark):
+    """The texts are made up."""
+    text = lambda word: " ".join(f"{word}{i}" for i in range(30))
+    rows = [(1, text("a")), (1, text("a")), (2, text("b")), (2, text("c")), (None, text("d")), (None, text("e"))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    single = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.text for r in single.collect()) == [text(w) for w in "abcde"]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted(r.text for r in mixed) == sorted(t for _, t in rows)
+    assert [r.place for r in mixed] == sorted(r.place for r in mixed)
