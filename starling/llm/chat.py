@@ -11,7 +11,8 @@ character, or one more if they have some, so no text can open or close a turn, a
 takes it away again. ``loss`` lists where the assistant's texts stand.
 
 Null text is empty text; a null role is an empty one. A message whose parent is missing is a
-root; messages that answer each other in a circle have no root and form no conversation. Message ids
+root; messages that answer each other in a circle have no root and form no conversation. Messages with a
+null tree, and turns with a null conv_id, can't be told to belong together: they form no conversation either. Message ids
 must differ within a tree. The ids alone take part in the joins until the paths are chosen.
 """
 

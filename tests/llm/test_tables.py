@@ -83,3 +83,9 @@ def test_stages_tell_rows_apart_without_ids(spark):
     mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
     assert sorted(r.text for r in mixed) == sorted(t for _, t in rows)
     assert [r.place for r in mixed] == sorted(r.place for r in mixed)
+
+
+def test_turns_without_a_conversation_are_left_out(spark):
+    """The turns are made up."""
+    turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (None, 0, "user", "lost"), (None, 1, "assistant", "too")], "conv_id long, turn int, role string, text string")
+    assert [(r.conv_id, r.n_turns) for r in chat.conversation_digests(turns).collect()] == [(1, 2)]
