@@ -9,9 +9,10 @@ that say least, on both sides alike: first the emptiest, then the most
 frequent, so passages that many documents share lead to no comparisons, yet no pair is lost.
 
 What is left is compared in two rounds. First each member of a group with equal parts is compared with a
-few pivots of the group; then only members of groups that are still in different components
-are compared with each other. A second sketch, 512 parity bits, rules out pairs whose
-Hamming distance alone exceeds what two similar sets can have; the rest is verified on the whole shingle sets.
+few pivots of the group; then only the other members that are still in different components
+are compared with each other, once for each different group. A second sketch of parity bits, at least one for each shingle, rules
+out pairs whose Hamming distance alone exceeds what two similar sets can have; its first form, folded to
+512 bits, settles most of them. The rest is verified on the whole shingle sets.
 
 Equal sets are one set throughout, so exact copies cost nothing more. Null and empty
 texts have no shingles and are linked with nothing; texts of fewer words than a shingle are
@@ -68,11 +69,17 @@ def set_id(hashes: np.ndarray) -> int:
 
 
 def parity_bits(hashes: np.ndarray) -> np.ndarray:
-    """512 bits; each shingle flips one, so two sets' sketches differ in no more bits than the sets in shingles."""
-    odd = np.bincount((hashes >> np.uint64(20) & np.uint64(64 * SKETCH_LONGS - 1)).astype("i8"), minlength=64 * SKETCH_LONGS) & 1
+    """A power of two of bits, one for each shingle or more; each shingle flips one, so two sets' sketches differ in no more bits than the sets in shingles."""
+    size = max(64 * SKETCH_LONGS, 1 << max(0, len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes >> np.uint64(20) & np.uint64(size - 1)).astype("i8"), minlength=size) & 1
     return np.packbits(odd.astype("u1")).view("i8")
 
 
+def folded(bits: np.ndarray) -> np.ndarray:
+    """The same sketch with the fewest bits."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, SKETCH_LONGS))
+
+
 def band_of(n: int) -> int:
     return math.floor(math.log(n) / math.log(BAND) + 1e-9)
 
@@ -106,14 +113,16 @@ def bands(n: int) -> list[int]:
 
 
 def describe_sets(df: DataFrame, key: str, text: str) -> DataFrame:
-    """For each document: the size, id and parity bits of its shingle set."""
-    schema = T.StructType([df.schema[key], T.StructField("n", T.LongType()), T.StructField("set", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType(), False))])
+    """For each document: the size, id and parity bits of its shingle set, folded and whole."""
+    longs = T.ArrayType(T.LongType(), False)
+    schema = T.StructType([df.schema[key], T.StructField("n", T.LongType()), T.StructField("set", T.LongType()), T.StructField("bits", longs), T.StructField("all_bits", longs)])
 
     def run(batches):
         for batch in batches:
             sets = [shingles(t.as_py()) for t in batch.column(text)]
+            bits = [parity_bits(s) for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(map(len, sets), pa.int64()), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                                              pa.array([parity_bits(s).tolist() for s in sets], pa.list_(pa.int64()))], names=schema.names)
+                                              pa.array(map(folded, bits), pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))], names=schema.names)
 
     return df.select(key, text).mapInArrow(run, schema)
 
@@ -182,8 +191,13 @@ def part_groups(df: DataFrame, text: str, buckets: int) -> DataFrame:
 def alike_bits(a: str, b: str) -> F.Column:
     """Whether two sketches leave room for similarity: of n + m shingles at most a share can differ."""
     apart = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)) & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
+    n, m, x, y = (F.col(f"{side}.{name}") for name in ("n", "all_bits") for side in (a, b))
+    near = lambda different: (100 + PERCENT) * different <= (100 - PERCENT) * (n + m)
+    # Of sets that are alike in size, one has at most twice the bits of the other; its halves together make up for that.
+    short = F.least(F.size(x), F.size(y))
+    fold = lambda bits: F.when(F.size(bits) == short, bits).otherwise(F.zip_with(F.slice(bits, F.lit(1), short), F.slice(bits, short + 1, short), lambda p, q: p.bitwiseXOR(q)))
+    all_apart = F.aggregate(F.zip_with(fold(x), fold(y), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, one: total + one)
+    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & near(apart) & near(all_apart)
 
 
 def verified(pairs: DataFrame, df: DataFrame, described: DataFrame, key: str, text: str) -> DataFrame:
@@ -215,7 +229,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     order = Window.partitionBy("set", "band").orderBy(F.desc("members"), "key")
     groups = saved(shared.withColumn("rank", F.row_number().over(order)).filter("rank > spare").select("key", "set"), "part_groups")
 
-    facts = described.filter("set is not null").groupBy("set").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    facts = described.filter("set is not null").groupBy("set").agg(F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("all_bits").alias("all_bits"))
     pivots = groups.groupBy("key").agg(F.min("set").alias("p"), F.min(F.struct(F.xxhash64("set", F.col("key") % 4), "set"))["set"].alias("q"), F.count("*").alias("m")).filter("m > 1")
     first = (groups.join(pivots, "key").select("set", F.explode(F.array("p", "q")).alias("pivot")).filter("set != pivot")
              .select(F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b")).distinct())
@@ -224,8 +238,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     links = saved(verified(first, df, described, key, text), "links")
     labels = saved(components(links), "labels")
 
-    placed = groups.join(labels, groups["set"] == labels["node"], "left").select("key", "set", F.coalesce("label", "set").alias("label"))
-    mixed_keys = placed.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h")).filter("l != h").select("key")
+    # Every member has met the pivots. Groups of the same members count once.
+    others = groups.join(pivots, "key").filter("set != p and set != q")
+    placed = saved(others.join(labels, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("label", "set").alias("label")), "part_groups")
+    mixed_keys = (placed.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h"), F.count("*").alias("m"), F.bit_xor(F.xxhash64("set")).alias("x"), F.bit_xor(F.xxhash64("set", F.lit(1))).alias("y"))
+                  .filter("l != h").groupBy("m", "x", "y").agg(F.min("key").alias("key")).select("key"))
     rest = placed.join(mixed_keys, "key").join(facts, "set")
     second = (rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.label") != F.col("y.label")) & alike_bits("x", "y"))
               .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())

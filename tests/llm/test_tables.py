@@ -11,6 +11,17 @@ from starling.llm import chat, mixing, near_duplicates, neighbours
 from starling.llm.components import components
 
 
+def grouped(texts: list) -> dict:
+    """The number of shingles and the first similar text of each text, by comparing all pairs."""
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").lower().split()) else set() for t in texts]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     shared = [f"s{i}" for i in range(60)]
@@ -23,15 +34,28 @@ def test_near_duplicates_equal_brute_force(spark):
                 copy[rng.randrange(len(copy))] = f"n{rng.randrange(4000)}"
             texts.append(" ".join(copy + (shared if changes == 5 else [])))
     texts += [" ".join(shared + [f"u{rng.randrange(9000)}" for _ in range(40)]) for _ in range(40)]
-    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").lower().split()) else set() for t in texts]
-    group = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-            old, new = max(group[a], group[b]), min(group[a], group[b])
-            group = [new if g == old else g for g in group]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(df).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert got == grouped(texts)
+
+
+def test_long_texts_with_a_common_passage(spark):
+    """Texts that share most of their words are still told apart, and every link between them is found."""
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, texts = words(1500), []
+    for own in [350, 380, 420, 600, 900] * 5:
+        base = passage + words(own)
+        texts.append(" ".join(base))
+        for _ in range(rng.randrange(3)):
+            copy = list(base)
+            for at in rng.sample(range(len(copy)), rng.choice([3, 30, 44])):
+                copy[at] = "changed"
+            texts.append(" ".join(copy))
+    want = grouped(texts)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(df).collect()} == want
+    assert 10 < len({group for _, group in want.values()}) < len(texts)
 
 
 def test_components_of_a_long_chain(spark):
