@@ -8,9 +8,9 @@ pigeonhole principle. Bands of sizes fix d and k. That leaves room to skip the p
 that say least, on both sides alike: first the emptiest, then the most
 frequent, so passages that many documents share lead to no comparisons, yet no pair is lost.
 
-What is left is compared in two rounds. First each member of a group with equal parts is compared with a
-few pivots of the group; then only the other members that are still in different components
-are compared with each other, once for each different group. A second sketch of parity bits, at least one for each shingle, rules
+What is left is compared in rounds. First each member of a group with equal parts is compared with two
+pivots of the group. Groups whose other members are still in different components do so again with new pivots, each
+different group once; large groups of near copies so grow together. Only members that stay apart after ``PIVOT_ROUNDS`` rounds are compared with each other. A second sketch of parity bits, several for each shingle, rules
 out pairs whose Hamming distance alone exceeds what two similar sets can have; its first form, folded to
 512 bits, settles most of them. The rest is verified on the whole shingle sets.
 
@@ -43,6 +43,8 @@ BAND = 1.5
 SKIP_EMPTY, SKIP_FREQUENT = 0.35, 0.35
 ENTRIES_PER_TASK = 2_000_000
 SKETCH_LONGS = 8
+BITS_PER_SHINGLE = 8
+PIVOT_ROUNDS = 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,8 +71,8 @@ def set_id(hashes: np.ndarray) -> int:
 
 
 def parity_bits(hashes: np.ndarray) -> np.ndarray:
-    """A power of two of bits, one for each shingle or more; each shingle flips one, so two sets' sketches differ in no more bits than the sets in shingles."""
-    size = max(64 * SKETCH_LONGS, 1 << max(0, len(hashes) - 1).bit_length())
+    """A power of two of bits, ``BITS_PER_SHINGLE`` or more for each shingle; each shingle flips one, so two sets' sketches differ in no more bits than the sets in shingles."""
+    size = max(64 * SKETCH_LONGS, 1 << (BITS_PER_SHINGLE * len(hashes) - 1).bit_length() if len(hashes) else 0)
     odd = np.bincount((hashes >> np.uint64(20) & np.uint64(size - 1)).astype("i8"), minlength=size) & 1
     return np.packbits(odd.astype("u1")).view("i8")
 
@@ -219,6 +221,35 @@ def verified(pairs: DataFrame, df: DataFrame, described: DataFrame, key: str, te
     return both.filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def pivots_of(members: DataFrame, turn: int) -> DataFrame:
+    """(key, p, q): two members (set, label) of each group of two or more, others in every turn. In the first turn many groups
+    choose alike, so that pairs repeat and count once; later each group chooses for itself, so that what is still apart meets many others."""
+    member, code = F.struct("set", "label"), F.xxhash64("set", F.col("key") % 4 if turn == 0 else F.col("key"), F.lit(turn))
+    return members.groupBy("key").agg(F.min(member).alias("p"), F.min_by(member, F.struct(code, "set")).alias("q"), F.count("*").alias("m")).filter("m > 1").drop("m")
+
+
+def pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Each member (key, set, label) with the pivots of its group that are in other components."""
+    return (members.join(pivots_of(members, turn), "key").select("set", "label", F.explode(F.array("p", "q")).alias("pivot")).filter("label != pivot.label")
+            .select(F.least("set", "pivot.set").alias("a"), F.greatest("set", "pivot.set").alias("b")).distinct())
+
+
+def member_pairs(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """The members of each group that are in different components and may be alike."""
+    rest = members.join(facts, "set")
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.label") != F.col("y.label"))
+    return rest.alias("x").join(rest.alias("y"), apart & alike_bits("x", "y")).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+
+
+def still_mixed(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """The members without the pivots, which all of them have met, where they belong to different components. Groups of the same members count once."""
+    others = members.join(pivots_of(members, turn), "key").filter("set != p.set and set != q.set").select("key", "set")
+    placed = saved(others.join(labels, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("label", "set").alias("label")), "part_groups")
+    mixed_keys = (placed.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h"), F.count("*").alias("m"), F.bit_xor(F.xxhash64("set")).alias("x"), F.bit_xor(F.xxhash64("set", F.lit(1))).alias("y"))
+                  .filter("l != h").groupBy("m", "x", "y").agg(F.min("key").alias("key")).select("key"))
+    return placed.join(mixed_keys, "key")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id): the smallest key that links reach from each document."""
     spark = df.sparkSession
@@ -230,26 +261,20 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     groups = saved(shared.withColumn("rank", F.row_number().over(order)).filter("rank > spare").select("key", "set"), "part_groups")
 
     facts = described.filter("set is not null").groupBy("set").agg(F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("all_bits").alias("all_bits"))
-    pivots = groups.groupBy("key").agg(F.min("set").alias("p"), F.min(F.struct(F.xxhash64("set", F.col("key") % 4), "set"))["set"].alias("q"), F.count("*").alias("m")).filter("m > 1")
-    first = (groups.join(pivots, "key").select("set", F.explode(F.array("p", "q")).alias("pivot")).filter("set != pivot")
-             .select(F.least("set", "pivot").alias("a"), F.greatest("set", "pivot").alias("b")).distinct())
-    first = saved(first.join(facts.alias("x"), F.col("a") == F.col("x.set")).join(facts.alias("y"), F.col("b") == F.col("y.set"))
-                  .filter(alike_bits("x", "y")).select("a", "b"), "pairs")
-    links = saved(verified(first, df, described, key, text), "links")
-    labels = saved(components(links), "labels")
-
-    # Every member has met the pivots. Groups of the same members count once.
-    others = groups.join(pivots, "key").filter("set != p and set != q")
-    placed = saved(others.join(labels, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("label", "set").alias("label")), "part_groups")
-    mixed_keys = (placed.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h"), F.count("*").alias("m"), F.bit_xor(F.xxhash64("set")).alias("x"), F.bit_xor(F.xxhash64("set", F.lit(1))).alias("y"))
-                  .filter("l != h").groupBy("m", "x", "y").agg(F.min("key").alias("key")).select("key"))
-    rest = placed.join(mixed_keys, "key").join(facts, "set")
-    second = (rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.label") != F.col("y.label")) & alike_bits("x", "y"))
-              .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
-    second = saved(second.join(first, ["a", "b"], "left_anti"), "pairs")
-    if not second.isEmpty():
-        links = links.unionByName(verified(second, df, described, key, text))
-        labels = saved(components(links), "labels")
+    labels = links = compared = None
+    members = groups.withColumn("label", F.col("set"))
+    for turn in range(PIVOT_ROUNDS + 1):
+        found = pivot_pairs(members, turn) if turn < PIVOT_ROUNDS else member_pairs(members, facts)
+        found = found if compared is None else found.join(compared, ["a", "b"], "left_anti")
+        found = saved(found.join(facts.alias("x"), F.col("a") == F.col("x.set")).join(facts.alias("y"), F.col("b") == F.col("y.set"))
+                      .filter(alike_bits("x", "y")).select("a", "b"), "pairs")
+        if labels is None or not found.isEmpty():
+            compared = found if compared is None else compared.unionByName(found)
+            new = saved(verified(found, df, described, key, text), "links")
+            links = new if links is None else links.unionByName(new)
+            labels = saved(components(links), "labels")
+        if turn < PIVOT_ROUNDS:
+            members = saved(still_mixed(members, labels, turn), "part_groups")
 
     placed = described.join(labels, F.col("set") == F.col("node"), "left").select(key, "n", F.coalesce("label", "set").alias("label"))
     least = placed.filter("label is not null").groupBy("label").agg(F.min(key).alias("component_id"))
