@@ -10,7 +10,7 @@ from starling.functions.text import strip_edges
 # Lower bound given to every open-ended "OVER ..." band, whatever amount it names.
 OVER_BAND_MIN = 1500.0
 
-_INTEGER_PIECE = r"^\s*[+-]?[0-9]+\s*$"
+_INTEGER_PIECE = r"^[+-]?[0-9]+\z"
 
 
 def parse_money_range(c: Column | str, over_value: float = OVER_BAND_MIN, strict: bool = False) -> Column:
@@ -27,12 +27,12 @@ def parse_money_range(c: Column | str, over_value: float = OVER_BAND_MIN, strict
     """
     raw = F.col(c) if isinstance(c, str) else c
     v = F.upper(strip_edges(raw))
-    pieces = F.transform(F.split(v, " - ", -1), lambda p: F.regexp_replace(p, r"[$,]", ""))
+    pieces = F.transform(F.split(v, " - ", -1), lambda p: strip_edges(F.translate(p, "$,", "")))
     all_integers = F.forall(pieces, lambda p: p.rlike(_INTEGER_PIECE))
     well_formed = (F.size(pieces) >= 2) & all_integers
 
     def amount(i: int) -> Column:
-        return F.trim(F.get(pieces, i)).cast("double")
+        return F.get(pieces, i).try_cast("double")
 
     null_pair = F.struct(F.lit(None).cast("double").alias("min"), F.lit(None).cast("double").alias("max"))
     if strict:

@@ -3,13 +3,11 @@ de-duplication."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starling.operators.quantiles import exact_quantiles, histogram, modes_from_histogram
+from starling.operators.quantiles import exact_quantiles, modes_from_histogram, shared_histogram
 
 
 class EmptyInputError(ValueError):
@@ -36,34 +34,22 @@ def require_non_empty(df: DataFrame, what: str = "input") -> DataFrame:
     return df
 
 
-def fill_values(df: DataFrame, strategies: dict) -> dict:
+def fill_values(df: DataFrame, strategies: dict, hist: DataFrame | None = None) -> dict:
     """Compute imputation values: ``{"col": "mode" | "median"}`` -> ``{"col": value}``.
 
     Statistics ignore nulls and NaN and count every row, repeats included. The
     mode is the most frequent value, the lowest among ties; the median is the
     mean of the two middle values for an even count. A column with no values
-    gives None. Only the scalar results reach the driver.
-    """
-    out = {c: None for c in strategies}
+    gives None. Only the scalar results reach the driver. ``hist`` may pass the
+    columns' histogram (column, value, count)."""
     if not strategies:
-        return out
-    # Modes come from a histogram built with a map-side combine; medians from
-    # the exact bucketed selection. One job returns every statistic.
-    hist = histogram(df, [c for c, s in strategies.items() if s == "mode"] or list(strategies)).persist()
-    try:
-        mode_cols = [c for c, s in strategies.items() if s == "mode"]
-        median_cols = [c for c, s in strategies.items() if s == "median"]
-        parts = []
-        if mode_cols:
-            parts.append(modes_from_histogram(hist.where(F.col("column").isin(mode_cols))).select("column", "value"))
-        if median_cols:
-            parts.append(exact_quantiles(df, median_cols, [0.5]).select("column", "value"))
-        # One job returns every statistic (a row per column).
-        for r in reduce(DataFrame.unionByName, parts).collect():
-            out[r["column"]] = r["value"]
-    finally:
-        hist.unpersist()
-    return out
+        return {}
+    hist = hist if hist is not None else shared_histogram(df, list(strategies))
+    chosen = {kind: [c for c, s in strategies.items() if s == kind] for kind in ("mode", "median")}
+    found = modes_from_histogram(hist.where(F.col("column").isin(chosen["mode"]))).select("column", "value")
+    if chosen["median"]:
+        found = found.unionByName(exact_quantiles(df, chosen["median"], [0.5], hist=hist).select("column", "value"))
+    return dict.fromkeys(strategies) | {r["column"]: r["value"] for r in found.collect()}
 
 
 def impute(df: DataFrame, values: dict) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starling.functions.numbers import nan_to_null
 from starling.operators.quantiles import exact_quantiles, histogram, shared_histogram
 from starling.operators.ranking import rank_by_count
 
@@ -70,13 +71,13 @@ def null_counts(df: DataFrame, columns=None) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns) -> DataFrame:
-    """(column, count, mean, std, min, q25, q50, q75, max) over non-null values;
+    """(column, count, mean, std, min, q25, q50, q75, max) over non-null values (NaN counts as null);
     std is the sample deviation; quartiles interpolate linearly."""
     columns = list(columns)
-    moments = df.agg(*[e for i, c in enumerate(columns) for e in (
-        F.count(F.col(c)).alias(f"n{i}"), F.avg(F.col(c).cast("double")).alias(f"m{i}"),
-        F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}"),
-        F.min(F.col(c).cast("double")).alias(f"lo{i}"), F.max(F.col(c).cast("double")).alias(f"hi{i}"))])
+    numbers = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
+    moments = df.agg(*[e for i, x in enumerate(numbers.values()) for e in (
+        F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+        F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"))])
     long = moments.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
                  F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
@@ -88,8 +89,15 @@ def describe_numeric(df: DataFrame, columns) -> DataFrame:
 
 
 def value_text(c: str, dt: T.DataType) -> Column:
-    """A value as text: text unchanged, integers in decimal, doubles with a fraction digit."""
-    return F.col(c).cast("string")
+    """A value as text: text unchanged, integers in decimal, doubles in decimal with a
+    fraction digit and without an exponent; negative zero is zero."""
+    if not isinstance(dt, (T.DoubleType, T.FloatType)):
+        return F.col(c).cast("string")
+    number = F.col(c).cast("double") + F.lit(0.0)
+    plain = number.cast("string")
+    # Doubles of up to 18 whole digits; sixteen fraction digits hold all of the larger ones.
+    decimal = F.regexp_replace(number.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    return F.when(plain.contains("E"), F.coalesce(decimal, plain)).otherwise(plain)
 
 
 def value_histogram(df: DataFrame, columns) -> DataFrame:
@@ -113,7 +121,7 @@ def distinct_counts(df: DataFrame, columns) -> DataFrame:
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"),
-                 (F.col(c).cast("double").cast("string") if isinstance(dtypes[c], T.NumericType)
+                 ((F.col(c).cast("double") + F.lit(0.0)).cast("string") if isinstance(dtypes[c], T.NumericType)
                   else F.col(c)).alias("value")) for c in columns
     ])).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
     counted = stacked.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("distinct"))

@@ -1,10 +1,8 @@
 """Ranking grouped results without moving them into one partition.
 
-The rank of a row ordered by a count (descending) and then tie-break columns is
-(number of rows with a larger count) + (position among rows with the same
-count). The first term comes from the table of distinct count values - at most
-about sqrt(2 x rows) entries - and the second from a window over each tie
-group only.
+Rows are split into ranges of the wanted order, each numbered on its own, and the
+sizes of the ranges before it are added. Ties are part of that order, so even a tie
+group that holds most rows spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -12,24 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.session import ensure_checkpoint_dir
+
 
 def rank_by_count(df: DataFrame, count_col: str, tie_order: list, partition_cols=(), rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1..n within each ``partition_cols`` group, in order of
     ``count_col`` descending, then ``tie_order`` (a list of Column orderings).
     No two rows of a group share a rank."""
     parts = list(partition_cols)
-    levels = df.groupBy(*parts, count_col).agg(F.count(F.lit(1)).alias("__k"))
-    higher = Window.partitionBy(*parts).orderBy(F.col(count_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    levels = levels.select(*parts, count_col, F.coalesce(F.sum("__k").over(higher), F.lit(0)).alias("__above"))
-    within = Window.partitionBy(*parts, count_col).orderBy(*tie_order)
-    ranked = df.withColumn("__pos", F.row_number().over(within))
-    keys = parts + [count_col]
-    cond = [ranked[c].eqNullSafe(levels[c]) for c in keys]
-    # The levels table is small (see above); the planner broadcasts it at run
-    # time when its measured size allows.
-    joined = ranked.join(levels, cond, "inner")
-    out_cols = [ranked[c] for c in df.columns]
-    return joined.select(*out_cols, (F.col("__above") + F.col("__pos")).cast("int").alias(rank_col))
+    order = [F.col(count_col).desc(), *tie_order]
+    ensure_checkpoint_dir(df.sparkSession)
+    # The checkpoint fixes the ranges, which are chosen from a sample.
+    ranged = (df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in parts], *order)
+              .withColumn("__range", F.spark_partition_id()).checkpoint(eager=True))
+    sizes = ranged.groupBy(*parts, "__range").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*parts).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    # A row per group and range it lies in.
+    offsets = sizes.select(*parts, "__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    numbered = ranged.withColumn("__at", F.row_number().over(Window.partitionBy("__range", *parts).orderBy(*order)))
+    same = [numbered[c].eqNullSafe(offsets[c]) for c in [*parts, "__range"]]
+    return numbered.join(offsets, same, "inner").select(
+        *[numbered[c] for c in df.columns], (F.col("__before") + F.col("__at")).cast("int").alias(rank_col))
 
 
 def code_point_order(c: str, nulls_last: bool = True) -> Column:

@@ -74,6 +74,18 @@ def build_dimension(df: DataFrame, dim: Dimension) -> DataFrame:
     return df.select(*dim.attributes).distinct()
 
 
+def all_members(df: DataFrame, spec: StarSpec) -> dict:
+    """``build_dimension`` for every dimension from a single pass over ``df``: each row gives one
+    tuple per dimension, as text, and equal tuples meet in one shuffle. The result is checkpointed."""
+    ensure_checkpoint_dir(df.sparkSession)
+    types = dict(df.dtypes)
+    tuples = F.explode(F.array(*[F.struct(F.lit(i).alias("dimension"), F.array(*[F.col(a).cast("string") for a in d.attributes]).alias("attributes"))
+                                 for i, d in enumerate(spec.dimensions)])).alias("t")
+    members = df.select(tuples).select("t.*").distinct().checkpoint(eager=True)
+    return {d.name: members.where(F.col("dimension") == i).select(*[F.get("attributes", at).cast(types[a]).alias(a) for at, a in enumerate(d.attributes)])
+            for i, d in enumerate(spec.dimensions)}
+
+
 def number_members(members: DataFrame, dim: Dimension, first_id: int = 1) -> DataFrame:
     """Give members - distinct attribute tuples - dense ids from ``first_id``,
     ordered by their attributes (nulls first) within hash buckets."""
@@ -88,7 +100,11 @@ def resolution_table(dim_table: DataFrame, dim: Dimension) -> DataFrame:
 
 def new_members(df: DataFrame, dim_table: DataFrame, dim: Dimension) -> DataFrame:
     """Attribute tuples of ``df`` that ``dim_table`` lacks (null-safe, text exact)."""
-    members = build_dimension(df, dim)
+    return missing_members(build_dimension(df, dim), dim_table, dim)
+
+
+def missing_members(members: DataFrame, dim_table: DataFrame, dim: Dimension) -> DataFrame:
+    """Those of ``members``, distinct attribute tuples, that ``dim_table`` lacks."""
     existing = sized_broadcast(dim_table.select(*dim.attributes).distinct(), source=dim_table)
     return members.join(existing, null_safe_on(members, existing, dim.attributes), "left_anti")
 
@@ -119,19 +135,23 @@ def project_fact(df: DataFrame, spec: StarSpec) -> DataFrame:
     return df.select(*exprs)
 
 
-def merge_dimension(spark: SparkSession, df: DataFrame, dim: Dimension, path: str) -> tuple:
-    """Append the tuples of ``df`` that the dimension at ``path`` lacks, with ids
+def additions(members: DataFrame, current: DataFrame, dim: Dimension) -> DataFrame:
+    """The rows to append to the dimension ``current`` so that it holds all ``members``: ids go on above its largest."""
+    largest = current.agg(F.max(dim.key)).first()[0] or 0
+    return number_members(missing_members(members, current, dim), dim, first_id=largest + 1)
+
+
+def merge_dimension(spark: SparkSession, members: DataFrame, dim: Dimension, path: str) -> tuple:
+    """Append the distinct attribute tuples ``members`` that the dimension at ``path`` lacks, with ids
     above its largest id; create it (ids from 1) when absent. Returns (members
     appended, members after)."""
     if table_exists(spark, path):
         current = spark.read.parquet(path)
-        stats = current.agg(F.max(dim.key).alias("m"), F.count(F.lit(1)).alias("n")).first()
-        max_id, before = stats["m"] or 0, stats["n"]
-        fresh = number_members(new_members(df, current, dim), dim, first_id=max_id + 1)
-        append(fresh, path)
+        before = current.count()
+        append(additions(members, current, dim), path)
         after = spark.read.parquet(path).count()
         return after - before, after
-    overwrite(number_members(build_dimension(df, dim), dim), path)
+    overwrite(number_members(members, dim), path)
     after = spark.read.parquet(path).count()
     return after, after
 
@@ -142,8 +162,9 @@ def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarS
     Returns (table, rows, new_members) for the dimensions and the fact."""
     require_non_empty(clean, "clean table")
     appended, sizes = {}, {}
+    members = all_members(clean, spec)
     for dim in spec.dimensions:
-        appended[dim.name], sizes[dim.name] = merge_dimension(spark, clean, dim, f"{model_dir}/{dim.name}")
+        appended[dim.name], sizes[dim.name] = merge_dimension(spark, members[dim.name], dim, f"{model_dir}/{dim.name}")
     dims = {d.name: spark.read.parquet(f"{model_dir}/{d.name}") for d in spec.dimensions}
     fact = build_fact(clean, dims, spec)
     with session_conf(spark, WIDE_PLAN_SETTINGS):

@@ -25,13 +25,10 @@ from starling.functions.text import normalize_text
 from starling.operators.cleaning import dedup_rows, drop_if_present, fill_values, impute
 from starling.plans import crash_schema as cs
 from starling.plans.inputs import raw_reports
-from starling.session import run_dir
+from starling.session import ensure_checkpoint_dir, run_dir
 from starling.sources.tables import overwrite
 
 DAMAGE_FILLS = {"damage_min": "mode", "damage_max": "median"}
-# Damage labels are a short code list; up to this many distinct labels are
-# parsed once each and broadcast back. Beyond it every row is parsed in place.
-MAX_BROADCAST_LABELS = 100_000
 
 
 def add_date_parts(df: DataFrame, date_col: str = "crash_date") -> DataFrame:
@@ -42,8 +39,8 @@ def add_date_parts(df: DataFrame, date_col: str = "crash_date") -> DataFrame:
 
 def parse_damage(df: DataFrame, damage_col: str = "damage") -> DataFrame:
     """Add ``damage_min`` and ``damage_max`` parsed from the damage band, row by row."""
-    parsed = parse_money_range(F.col(damage_col))
-    return df.withColumn("damage_min", parsed["min"]).withColumn("damage_max", parsed["max"])
+    parsed = df.withColumn("__damage", parse_money_range(F.col(damage_col)))
+    return parsed.withColumns({"damage_min": F.col("__damage.min"), "damage_max": F.col("__damage.max")}).drop("__damage")
 
 
 def damage_bands(df: DataFrame, damage_col: str = "damage") -> DataFrame:
@@ -52,76 +49,27 @@ def damage_bands(df: DataFrame, damage_col: str = "damage") -> DataFrame:
     return parse_damage(labels, damage_col).select(damage_col, "rows", "damage_min", "damage_max")
 
 
-def _weighted_fills(rows) -> dict:
-    """Mode of damage_min (lowest on ties) and median of damage_max from
-    (label, rows, min, max) tuples, every row weighted by its label's count."""
-    mins, maxs = {}, {}
-    for r in rows:
-        if r["damage_min"] is not None:
-            mins[r["damage_min"]] = mins.get(r["damage_min"], 0) + r["rows"]
-        if r["damage_max"] is not None:
-            maxs[r["damage_max"]] = maxs.get(r["damage_max"], 0) + r["rows"]
-    mode = min(mins.items(), key=lambda kv: (-kv[1], kv[0]))[0] if mins else None
-    median = None
-    n = sum(maxs.values())
-    if n:
-        pos = (n - 1) * 0.5
-        lo_rank, hi_rank = int(pos // 1), int(-(-pos // 1))
-        values, seen = {}, 0
-        for v, c in sorted(maxs.items()):
-            for rank in (lo_rank, hi_rank):
-                if seen <= rank < seen + c:
-                    values[rank] = v
-            seen += c
-        median = values[lo_rank] + (pos - lo_rank) * (values[hi_rank] - values[lo_rank])
-    return {"damage_min": mode, "damage_max": median}
-
-
-class DamageParser:
-    """Parses the damage labels of one raw table. Distinct labels are counted in
-    one small aggregate; when there are at most ``MAX_BROADCAST_LABELS`` of them
-    (checked), each is parsed once, the parsed list is broadcast back to the
-    rows and the fill values are read off it. Otherwise every row is parsed and
-    the fill values come from a distributed histogram."""
-
-    def __init__(self, raw: DataFrame, damage_col: str = "damage"):
-        self.damage_col = damage_col
-        rows = damage_bands(raw, damage_col).limit(MAX_BROADCAST_LABELS + 1).collect()
-        self.bands = None
-        self.band_rows = None
-        if len(rows) <= MAX_BROADCAST_LABELS:
-            self.band_rows = rows
-            schema = f"{damage_col} string, rows bigint, damage_min double, damage_max double"
-            self.bands = raw.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
-
-    def attach(self, df: DataFrame) -> DataFrame:
-        """``df`` with ``damage_min`` and ``damage_max`` appended."""
-        if self.bands is None:
-            return parse_damage(df, self.damage_col)
-        b = F.broadcast(self.bands.select(F.col(self.damage_col).alias("__label"), "damage_min", "damage_max"))
-        return df.join(b, df[self.damage_col].eqNullSafe(b["__label"]), "left").drop("__label")
-
-    def fill_values(self, parsed: DataFrame) -> dict:
-        """Mode of damage_min and median of damage_max over every raw row."""
-        if self.band_rows is not None:
-            return _weighted_fills(self.band_rows)
-        return fill_values(parsed, DAMAGE_FILLS)
-
-
-def parsed_before_imputation(raw: DataFrame, parser: DamageParser | None = None) -> DataFrame:
+def damage_fills(raw: DataFrame, damage_col: str = "damage") -> dict:
+    """Mode of damage_min and median of damage_max over every row of ``raw``. Each distinct
+    label is parsed once and counts as often as it occurs."""
+    ensure_checkpoint_dir(raw.sparkSession)
+    bounds = damage_bands(raw, damage_col).select("rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in DAMAGE_FILLS])).alias("b"))
+    hist = (bounds.select("rows", "b.*").where(F.col("value").isNotNull())
+            .groupBy("column", "value").agg(F.sum("rows").alias("count")).checkpoint(eager=True))
+    return fill_values(raw, DAMAGE_FILLS, hist)
+
+
+def parsed_before_imputation(raw: DataFrame) -> DataFrame:
     """Raw rows with date parts and parsed damage bounds, nothing filled yet."""
-    parser = parser or DamageParser(raw)
-    return parser.attach(add_date_parts(raw))
+    return parse_damage(add_date_parts(raw))
 
 
 def clean_records(raw: DataFrame, normalize=cs.NORMALIZED_COLUMNS, coerce=("age_of_driver",),
                   drop=("crash_date", "damage"), fills: dict | None = None) -> DataFrame:
     """Raw rows (without landing columns) -> clean rows, in the documented order.
     ``fills`` may carry precomputed fill values; otherwise they are computed."""
-    parser = DamageParser(raw)
-    df = parsed_before_imputation(raw, parser)
-    values = fills if fills is not None else parser.fill_values(df)
-    df = impute(df, values)
+    df = impute(parsed_before_imputation(raw), fills if fills is not None else damage_fills(raw))
     for c in normalize:
         if c in df.columns:
             df = df.withColumn(c, normalize_text(c))
@@ -134,10 +82,8 @@ def clean_records(raw: DataFrame, normalize=cs.NORMALIZED_COLUMNS, coerce=("age_
 def clean_records_keep_rows(raw: DataFrame, drop=("crash_date", "damage"), fills: dict | None = None) -> DataFrame:
     """Row-preserving form: date parts, parsed and imputed damage bounds; keeps every
     row, its identity and its original text."""
-    parser = DamageParser(raw)
-    df = parsed_before_imputation(raw, parser)
-    values = fills if fills is not None else parser.fill_values(df)
-    return drop_if_present(impute(df, values), drop)
+    df = impute(parsed_before_imputation(raw), fills if fills is not None else damage_fills(raw))
+    return drop_if_present(df, drop)
 
 
 def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from starling.functions.dates import is_source_format, parse_timestamp_lenient
 from starling.functions.numbers import coerce_int, decimal_text_to_double, whole_number_to_int
 from starling.operators.keys import number_in_order
 from starling.plans import crash_schema as cs
-from starling.plans.inputs import csv_lines, raw_reports, raw_reports_path
+from starling.plans.inputs import csv_files, csv_lines, raw_reports, raw_reports_path
 from starling.session import run_dir
+from starling.sources.csv_files import parse_files
 from starling.sources.csv_lines import field_value, parse_lines
 from starling.sources.tables import append, overwrite, table_exists, table_has_rows
 
@@ -58,6 +59,13 @@ def raw_from_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*[typed_value(c).alias(c) for c in cs.SOURCE_COLUMNS], "source_file", "line_no")
 
 
+def raw_from_files(files: DataFrame) -> DataFrame:
+    """Lenient landing of whole files (file_path, content): the 24 source columns, file_path and line_no
+    of each record with exactly 24 fields."""
+    parsed = parse_files(files, cs.SOURCE_COLUMNS).where(F.col("n_fields") == N_FIELDS)
+    return parsed.select(*[typed_value(c).alias(c) for c in cs.SOURCE_COLUMNS], "file_path", "line_no")
+
+
 def classify_typed(lines: DataFrame) -> DataFrame:
     """Every distinct record line with ``reason``: the first strict rule it breaks
     ('field_count', 'crash_date', 'count_value', 'too_long'), or null if accepted."""
@@ -139,6 +147,14 @@ def ingest_csv_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the regional offices' CSV files, whose notes run over several lines, into a table of
+    their own, and return it."""
+    target = f"{run_dir(spark, 'ingest_csv_files')}/office_accidents"
+    overwrite(raw_from_files(csv_files(spark, data_dir)), target)
+    return spark.read.parquet(target)
+
+
 def ingest_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict typed load of the delivered lines; returns the typed table."""
     out = run_dir(spark, "ingest_csv_typed")

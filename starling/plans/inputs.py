@@ -18,6 +18,11 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(utc(spark), data_dir, "crash_csv_lines")
 
 
+def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CSV files of the regional offices: (file_path, content)."""
+    return read_table(utc(spark), data_dir, "crash_csv_files")
+
+
 def previous_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dimension written by an earlier model load (``prev_<name>``)."""
     return read_table(utc(spark), data_dir, f"prev_{name}")

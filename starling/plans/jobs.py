@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators.star import load_star as load_into
+from starling.operators.star import additions, all_members, build_fact, load_star as load_into
 from starling.plans import crash_schema as cs
 from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame, clean_records
 from starling.plans.ingest import load_raw_if_empty, raw_from_lines
@@ -14,7 +14,8 @@ from starling.plans.inputs import csv_lines, raw_reports_path
 from starling.plans.star_load import LOAD_STAR_INCREMENTAL_SQL, STAR, ensure_star_tables, seed_previous_dimensions
 from starling.session import run_dir
 from starling.sources.json_records import read_json_records, write_json_records
-from starling.sources.tables import overwrite, overwrite_partitions
+from starling.sources.stored_tables import StoredTables
+from starling.sources.tables import overwrite, overwrite_partitions, table_path
 
 
 def export_clean_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,43 @@ def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, rows bigint")
 
 
+def refresh_tables(tables: StoredTables, lines: DataFrame) -> list:
+    """Bring delivered CSV lines through the stored raw, clean and star tables in one commit.
+
+    ``tables`` holds ``raw``, ``clean`` and the star. Lines that raw already has change nothing, dimension members keep
+    their ids, and a run that fails leaves all tables as they were. Returns (table, rows before, rows after)."""
+    names = ["raw", "clean", *STAR.tables]
+    before = {name: tables.read(name).count() for name in names}
+    after = {"raw": tables.stage("raw", tables.read("raw").unionByName(raw_from_lines(lines)).dropDuplicates(list(cs.LANDING_COLUMNS)))}
+    after["clean"] = clean = tables.stage("clean", _clean_from(after["raw"]))
+    members = all_members(clean, STAR)
+    for d in STAR.dimensions:
+        current = tables.read(d.name)
+        after[d.name] = tables.stage(d.name, current.unionByName(additions(members[d.name], current, d)))
+    after[STAR.fact] = tables.stage(STAR.fact, build_fact(clean, after, STAR))
+    rows = [(name, before[name], after[name].count()) for name in names]
+    tables.commit()
+    return rows
+
+
+def stored_history(spark: SparkSession, data_dir: str, root: str) -> StoredTables:
+    """The tables as the last load left them: the landed raw table, its clean form and the star of an earlier load.
+    Tables that exist are taken where they lie."""
+    tables = StoredTables(spark, root)
+    tables.adopt("raw", raw_reports_path(data_dir))
+    tables.stage("clean", clean_frame(spark, data_dir))
+    for name in STAR.tables:
+        tables.adopt(name, table_path(data_dir, f"prev_{name}"))
+    tables.commit()
+    return tables
+
+
+def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the newly delivered lines through raw, clean and star, and report each table's size before and after."""
+    tables = stored_history(spark, data_dir, run_dir(spark, "refresh_from_deliveries"))
+    return spark.createDataFrame(refresh_tables(tables, csv_lines(spark, data_dir)), "table string, rows_before bigint, rows_after bigint")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 

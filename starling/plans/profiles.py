@@ -13,7 +13,7 @@ from starling.operators import profiling as prof
 from starling.operators import sketches
 from starling.plans import crash_schema as cs
 from starling.plans.clean import CLEAN_ROWS_SQL, EDGE_WS_SQL, PARSED_DAMAGE_SQL
-from starling.plans.clean import DamageParser, clean_frame, clean_records_keep_rows, damage_bands, parsed_before_imputation
+from starling.plans.clean import clean_frame, clean_records_keep_rows, damage_bands, damage_fills, parse_damage, parsed_before_imputation
 from starling.plans.inputs import csv_lines, previous_dimension, raw_reports
 from starling.plans.ingest import N_FIELDS, field
 from starling.functions.dates import is_source_format, parse_timestamp_lenient
@@ -89,8 +89,7 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _damage_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_reports(spark, data_dir).select("damage")
-    return DamageParser(raw).attach(raw)
+    return parse_damage(raw_reports(spark, data_dir).select("damage"))
 
 
 def damage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +117,8 @@ def weather_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def damage_imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damage fill values and how many rows each fills."""
     raw = raw_reports(spark, data_dir).select("damage")
-    parser = DamageParser(raw)
-    parsed = parser.attach(raw)
-    values = parser.fill_values(parsed)
-    filled = parsed.agg(F.count_if(F.col("damage_min").isNull()).alias("filled_min"),
+    values = damage_fills(raw)
+    filled = parse_damage(raw).agg(F.count_if(F.col("damage_min").isNull()).alias("filled_min"),
                         F.count_if(F.col("damage_max").isNull()).alias("filled_max"))
     return filled.select(F.lit(values["damage_min"]).cast("double").alias("mode_min"),
                          F.lit(values["damage_max"]).cast("double").alias("median_max"),
@@ -174,7 +171,7 @@ def coerce_count_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = parsed.select("source_file", "line_no", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), field(c).alias("text")) for c in cs.INJURY_COLUMNS])).alias("kv"))
     odd = stacked.select("source_file", "line_no", "kv.*").where(
-        F.col("text").isNotNull() & ~F.col("text").rlike("^[0-9]+$"))
+        F.col("text").isNotNull() & ~F.col("text").rlike(r"^[0-9]+\z"))
     d = decimal_text_to_double(F.col("text"))
     return odd.select("source_file", "line_no", "column", "text", d.alias("as_double"),
                       whole_number_to_long(d).alias("as_int"))

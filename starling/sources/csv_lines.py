@@ -4,6 +4,7 @@ Comma-separated fields; a double-quoted field may hold commas, and a doubled
 quote inside stands for one quote. The split is one regular expression per
 line, evaluated by Spark itself, so parsing is a narrow, vectorised projection.
 It keeps the exact field count, which the CSV data source cannot report.
+Files whose quoted fields run over several lines are read by ``csv_files``.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from starling.functions.text import MISSING_TOKENS
 # else any text up to the next comma. The look-behind anchors each field at
 # the start of the line or just after a comma.
 FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+BYTE_ORDER_MARK = "\ufeff"
 QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
-BYTE_ORDER_MARK = "﻿"
 
 
 def strip_line_end(line: Column) -> Column:
@@ -59,7 +60,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files into a line table (source_file, line_no, line): each file
     is one record of ``wholetext`` input split into numbered lines, so line
     numbers are exact; a file is as large as one delivery shard. The byte-order
-    mark, if any, is removed from line 1."""
+    mark, if any, is removed from line 1. For files whose quoted fields hold line ends, or that
+    share a name in different folders, use ``csv_files.read_csv_files``."""
     files = (spark.read.text(path, wholetext=True)
              .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
                      F.split("value", "\n").alias("lines")))

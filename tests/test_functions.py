@@ -99,3 +99,10 @@ def test_cast_int_strict(spark):
     assert [r[0] for r in one_col(spark, [1.0, None], "double").select(cast_int_strict("v")).collect()] == [1, None]
     with pytest.raises(Exception):
         one_col(spark, [1.5], "double").select(cast_int_strict("v")).collect()
+
+
+@pytest.mark.parametrize("space", ["\u2028", "\x85", "\u00a0", "\n"])
+def test_money_range_with_odd_white_space(spark, space):
+    rows = [f"$501{space} - $1,500", f"{space}$501 -{space} $1,500", f"$5{space}01 - $1,500", f"$501 - {space}", "$501 - $1e3", "$" + "9" * 40 + " - $1"]
+    got = [tuple(r.d) for r in spark.createDataFrame([(x,) for x in rows], "x string").select(parse_money_range("x").alias("d")).collect()]
+    assert got == [(501.0, 1500.0), (None, None), (None, None), (None, None), (None, None), (float("9" * 40), 1.0)]

@@ -10,6 +10,7 @@ from starling.operators import sketches
 from starling.operators.cleaning import EmptyInputError, dedup_rows, fill_values, impute, require_non_empty
 from starling.operators.keys import buckets_for, number_in_order, number_rows
 from starling.operators.quantiles import exact_quantiles
+from starling.operators.ranking import rank_by_count
 from starling.operators.ranking import code_point_order, rank_by_count
 from starling.operators.star import data_bytes, sized_broadcast
 
@@ -102,17 +103,18 @@ def test_kde_matches_direct_sum(spark):
     assert prof.kde(nums(spark, [4.0, 4.0]), ["x"]).count() == 0
 
 
-@pytest.mark.parametrize("buckets", [1, 16, 64])
-def test_exact_quantiles_many_values(spark, buckets):
-    vals = [float(v) for v in range(1, 1002)] + [7.0] * 500 + [None]
+@pytest.mark.parametrize("most_sorted", [1, 16, 10_000])
+def test_exact_quantiles_many_values(spark, most_sorted):
+    vals = [float(v) for v in range(1, 1002)] + [7.0] * 500 + [None, -math.inf, -1e300, 1e300]
     got = {r["p"]: r["value"] for r in exact_quantiles(nums(spark, vals), ["x"], [0.0, 0.1, 0.33, 0.5, 0.9, 1.0],
-                                                       buckets=buckets).collect()}
+                                                       most_sorted=most_sorted).collect()}
     s = sorted(v for v in vals if v is not None)
+    assert got.pop(0.0) == -math.inf
     for p, v in got.items():
         pos = (len(s) - 1) * p
         lo, hi = math.floor(pos), math.ceil(pos)
         assert v == pytest.approx(s[lo] + (pos - lo) * (s[hi] - s[lo]), abs=1e-9)
-    assert len(got) == 6
+    assert len(got) == 5
 
 
 def test_number_rows_dense_repeatable_and_skewed(spark):
@@ -184,3 +186,21 @@ def test_sketches_bounds(spark):
     assert abs(q[0.5] - 0.5 * n) <= 0.01 * n and abs(q[0.99] - 0.99 * n) <= 0.01 * n
     top = {r["c"]: r["approx_count"] for r in sketches.approx_top_values(df, "c", 3).collect()}
     assert "hot" in top and abs(top["hot"] - (n + 2) // 3) <= 0.001 * n
+
+
+def test_ranks_split_a_tie_group(spark):
+    """Nearly all values are equally frequent; their ranks still follow the text, over several ranges."""
+    rows = [("x", f"v{i:05}", 1) for i in range(3000)] + [("x", "top", 9), ("y", None, 1), ("y", "a", 1)]
+    df = spark.createDataFrame(rows, "g string, v string, n long").repartition(3)
+    ranked = rank_by_count(df, "n", [F.col("v").asc_nulls_last()], ["g"])
+    got = {(r.g, r.v): r["rank"] for r in ranked.collect()}
+    assert got == {("x", "top"): 1, ("y", "a"): 1, ("y", None): 2} | {("x", f"v{i:05}"): i + 2 for i in range(3000)}
+
+
+def test_numbers_as_text(spark):
+    df = spark.createDataFrame([(10000000.0,), (-0.0,), (0.0,), (1.5,), (None,), (123456789012.25,), (0.0001,)], "x double")
+    got = {r.value: r["count"] for r in prof.value_counts(df, ["x"]).collect()}
+    assert got == {"10000000.0": 1, "0.0": 2, "1.5": 1, "123456789012.25": 1, "0.0001": 1}
+    assert prof.distinct_counts(df, ["x"]).first()["distinct"] == 5
+    nan = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,)], "x double")
+    assert tuple(prof.describe_numeric(nan, ["x"]).first())[1:3] == (2, 2.0)
