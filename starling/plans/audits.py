@@ -8,12 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starling.functions.text import normalize_text
 from starling.plans import crash_schema as cs
 from starling.operators.star import sized_broadcast
 from starling.plans.inputs import raw_reports
 from starling.session import ensure_checkpoint_dir
 
 KEY = ["source_file", "line_no"]
+# Reports of one crash follow each other by at most so many minutes.
+REPEAT_MINUTES = 10
 # Severity implied by the injury counts, most severe first.
 SEVERITY_LEVELS = ("FATAL", "INCAPACITATING", "NON-INCAPACITATING", "POSSIBLE INJURY", "NO INJURY INDICATED")
 
@@ -51,6 +54,25 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.dropDuplicates(KEY)
 
 
+def probable_repeat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that probably report an earlier line's crash again: the same file and values, but for the
+    damage band, and at most ``REPEAT_MINUTES`` after another report of it. Reports in time order are cut wherever
+    the gap is longer; each run is one crash, linked to its first line."""
+    lines = distinct_lines(spark, data_dir).where(F.col("crash_date").isNotNull())
+    same = [normalize_text(c) if c in cs.NORMALIZED_COLUMNS else F.col(c) for c in cs.SOURCE_COLUMNS
+            if c not in ("crash_date", "damage", "crash_hour", "crash_day_of_week", "crash_month")]
+    alike = Window.partitionBy("source_file", *same).orderBy("crash_date", "line_no")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("crash_date").over(alike), F.col("crash_date"))
+    runs = lines.withColumn("__starts", F.when(gap <= REPEAT_MINUTES * 60_000_000, 0).otherwise(1))
+    runs = runs.withColumn("__run", F.sum("__starts").over(alike.rowsBetween(Window.unboundedPreceding, 0)))
+    crash = Window.partitionBy("source_file", *same, "__run").orderBy("crash_date", "line_no")
+    first = F.first(F.struct("line_no", "crash_date", "damage")).over(crash.rowsBetween(Window.unboundedPreceding, 0))
+    return (runs.withColumn("__first", first).where(F.col("line_no") != F.col("__first.line_no"))
+            .select("source_file", "line_no", F.col("__first.line_no").alias("first_line_no"),
+                    (F.timestamp_diff("MICROSECOND", F.col("__first.crash_date"), F.col("crash_date")) / 60_000_000).alias("minutes_later"),
+                    F.col("damage").eqNullSafe(F.col("__first.damage")).alias("same_damage")))
+
+
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file: distinct lines, landed rows, repeats, missing dates and date span."""
     per_line = raw_reports(spark, data_dir).groupBy(*KEY).agg(
