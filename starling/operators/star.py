@@ -109,17 +109,18 @@ def missing_members(members: DataFrame, dim_table: DataFrame, dim: Dimension) ->
     return members.join(existing, null_safe_on(members, existing, dim.attributes), "left_anti")
 
 
-def resolve_keys(df: DataFrame, dim_tables: dict, spec: StarSpec) -> DataFrame:
-    """Add each dimension's key to every row by an inner, null-safe equi-join on
+def resolve_keys(df: DataFrame, dim_tables: dict, spec: StarSpec, how: str = "inner") -> DataFrame:
+    """Add each dimension's key to every row by a null-safe equi-join on
     its attributes. Every row finds exactly one member when the dimensions were
-    built from ``df``, so no row is lost or repeated."""
+    built from ``df``, so no row is lost or repeated. With ``how="left"`` the dimensions may be
+    others; rows without a member keep a null key."""
     out = df
     for dim in spec.dimensions:
         res = resolution_table(dim_tables[dim.name], dim)
         renamed = res.select(F.col(dim.key), *[F.col(a).alias(f"__d_{a}") for a in dim.attributes])
         right = sized_broadcast(renamed, source=dim_tables[dim.name])
         cond = [out[a].eqNullSafe(right[f"__d_{a}"]) for a in dim.attributes]
-        out = out.join(right, cond, "inner").drop(*[f"__d_{a}" for a in dim.attributes])
+        out = out.join(right, cond, how).drop(*[f"__d_{a}" for a in dim.attributes])
     return out
 
 

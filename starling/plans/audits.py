@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from starling.functions.text import normalize_text
 from starling.plans import crash_schema as cs
+from starling.operators.profiling import missing, value_text
 from starling.operators.star import sized_broadcast
-from starling.plans.inputs import raw_reports
+from starling.plans.ingest import raw_from_lines
+from starling.plans.inputs import csv_lines, raw_reports
 from starling.session import ensure_checkpoint_dir
 
 KEY = ["source_file", "line_no"]
@@ -73,6 +75,31 @@ def probable_repeat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("damage").eqNullSafe(F.col("__first.damage")).alias("same_damage")))
 
 
+def delivery_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how far the values of newly delivered lines depart from the landed history: values never seen
+    before, missing values, and half the sum of differences in share over all values.
+
+    Both sides are counted value by value in one shuffle, so a distance costs no join of rows."""
+    sides = {"history": distinct_lines(spark, data_dir), "delivery": raw_from_lines(csv_lines(spark, data_dir))}
+    types = {c: cs.RAW_SCHEMA[c].dataType for c in cs.PROFILED_COLUMNS}
+    stacked = reduce(DataFrame.unionByName, [rows.select(F.lit(side == "history").cast("int").alias("h"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.when(~missing(c, types[c]), value_text(c, types[c])).alias("value")) for c in cs.PROFILED_COLUMNS])).alias("v"))
+        for side, rows in sides.items()])
+    ensure_checkpoint_dir(spark)
+    counts = stacked.groupBy("v.column", "v.value").agg(F.sum("h").alias("h"), F.sum(1 - F.col("h")).alias("d")).checkpoint(eager=True)
+    columns = spark.createDataFrame([(c,) for c in cs.PROFILED_COLUMNS], "column string")
+    # One row per column.
+    totals = columns.join(counts.groupBy("column").agg(F.sum("h").alias("all_h"), F.sum("d").alias("all_d")), "column", "left")
+    unseen = F.col("value").isNotNull() & (F.col("h") == 0) & (F.col("d") > 0)
+    share = lambda n, total: F.when(F.col(total) > 0, n / F.col(total))
+    nulls = lambda side: F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col(side))), F.lit(0))
+    return (counts.join(F.broadcast(totals), "column", "right").groupBy("column", "all_h", "all_d")
+            .agg(F.count_if(unseen).alias("unseen_values"), F.coalesce(F.sum(F.when(unseen, F.col("d"))), F.lit(0)).alias("unseen_rows"), nulls("h").alias("no_h"), nulls("d").alias("no_d"),
+                 F.sum(F.abs(share(F.col("h"), "all_h") - share(F.col("d"), "all_d"))).alias("apart"))
+            .select("column", "unseen_values", "unseen_rows", share(F.col("no_h"), "all_h").alias("history_null_share"),
+                    share(F.col("no_d"), "all_d").alias("delivery_null_share"), (F.col("apart") / 2).alias("distance")))
+
+
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file: distinct lines, landed rows, repeats, missing dates and date span."""
     per_line = raw_reports(spark, data_dir).groupBy(*KEY).agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starling.operators.star import StarSpec
 from starling.sources.tables import read_table, table_path
 from starling.session import utc
 
@@ -24,9 +25,14 @@ def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dimension written by an earlier model load (``prev_<name>``)."""
+    """A table written by an earlier model load (``prev_<name>``)."""
     return read_table(utc(spark), data_dir, f"prev_{name}")
 
 
+def previous_star(spark: SparkSession, data_dir: str, spec: StarSpec) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The fact and the dimensions of an earlier model load."""
+    return previous_dimension(spark, data_dir, spec.fact), {d.name: previous_dimension(spark, data_dir, d.name) for d in spec.dimensions}
+
+
 def raw_reports_path(data_dir: str) -> str:
     return table_path(data_dir, "crash_reports")

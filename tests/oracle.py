@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("crash_reports", "crash_csv_lines", "prev_dim_lesion", "prev_dim_causa", "prev_dim_trafico",
-          "prev_dim_clima", "prev_dim_tiempo")
+          "prev_dim_clima", "prev_dim_tiempo", "prev_hechos_accidentes")
 
 
 def data_root() -> str:
