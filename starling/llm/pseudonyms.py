@@ -19,6 +19,7 @@ Null texts stay null; all other columns and the number of rows are untouched.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -184,8 +185,11 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text", found: str | None
 
 
 def session_key(spark) -> str:
-    """The secret key of this deployment, from the session's settings."""
-    return spark.conf.get(KEY_SETTING, "starling")
+    """The secret key of this deployment, from the session's settings. Where none is set, a random one is drawn for the
+    session: its pseudonyms agree with each other, but nobody can undo them or make them again."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymised_documents(spark, data_dir: str) -> DataFrame:

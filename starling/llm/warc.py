@@ -7,6 +7,8 @@ Both name the response in WARC-Refers-To, with its target URI and date, so a
 reader gets from any text back to its source. Their own ids follow from the source's id, so
 a repeated run, or a lost executor's repeated task, makes the same records.
 
+A page of another type than text, or packed in a way that isn't known here (gzip and deflate are), has no
+conversion record; its metadata record says so by having no text length.
 A record that isn't a response gives nothing. A null, cut or unreadable record is
 not dropped: it gives one row of type ``unreadable`` with the reason. Repeated responses give repeated records.
 """
@@ -64,12 +66,27 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(out)
 
 
-def decoded(body: bytes, headers: list[tuple[str, str]]) -> tuple[str, str]:
-    """The payload as text, and the character set that its headers or the page name."""
+def inflated(body: bytes) -> bytes:
+    """Unpack deflate, which servers send with or without its zlib header."""
+    try:
+        return zlib.decompress(body)
+    except zlib.error:
+        return zlib.decompress(body, -zlib.MAX_WBITS)
+
+
+UNPACK = {"gzip": gzip.decompress, "x-gzip": gzip.decompress, "deflate": inflated, "identity": bytes}
+
+
+def decoded(body: bytes, headers: list[tuple[str, str]]) -> tuple[str | None, str | None]:
+    """The payload as text, and the character set that its headers or the page name; None if it is no text or can't be unpacked."""
+    kind = (value(headers, "content-type") or "text/html").split(";")[0].strip().lower()
+    packing = [p.strip() for p in (value(headers, "content-encoding") or "").lower().split(",") if p.strip()]
+    if not (kind.startswith("text/") or kind.endswith(("xml", "json"))) or not all(p in UNPACK for p in packing):
+        return None, None
     if "chunked" in (value(headers, "transfer-encoding") or "").lower():
         body = unchunked(body)
-    packing = (value(headers, "content-encoding") or "").lower()
-    body = gzip.decompress(body) if packing == "gzip" else zlib.decompress(body) if packing == "deflate" else body
+    for p in reversed(packing):
+        body = UNPACK[p](body)
     named = _CHARSET.search(value(headers, "content-type") or "") or _CHARSET.search(body[:2048].decode("latin-1"))
     charset = named[1].lower() if named else "utf-8"
     try:
@@ -111,9 +128,10 @@ def derived(record: bytes | None) -> list[dict]:
         said = value(source, "warc-payload-digest")
         fields = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in sent), ("source-payload-digest", said),
                   ("source-payload-digest-valid", said and str(digest(body, said) == said).lower()), ("charset", charset), ("outlinks", str(len(_LINK.findall(body))))]
-        content = plain_text(text).encode("utf-8", "replace")
-        about = "".join(f"{n}: {v}\r\n" for n, v in [*fields, ("text-length", str(len(content)))] if v is not None).encode()
-        return [written("metadata", source, "application/warc-fields", about), written("conversion", source, "text/plain; charset=utf-8", content)]
+        content = None if text is None else plain_text(text).encode("utf-8", "replace")
+        about = "".join(f"{n}: {v}\r\n" for n, v in [*fields, ("text-length", None if content is None else str(len(content)))] if v is not None).encode()
+        metadata = written("metadata", source, "application/warc-fields", about)
+        return [metadata] if content is None else [metadata, written("conversion", source, "text/plain; charset=utf-8", content)]
     except (ValueError, OSError, EOFError, zlib.error) as error:
         return [dict.fromkeys(SCHEMA.names) | {"record_type": "unreadable", "record": str(error).encode()}]
 

@@ -106,7 +106,19 @@ def test_stages_tell_rows_apart_without_ids(spark):
     assert sorted(r.text for r in single.collect()) == [text(w) for w in "abcde"]
     mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
     assert sorted(r.text for r in mixed) == sorted(t for _, t in rows)
-    assert [r.place for r in mixed] == sorted(r.place for r in mixed)
+    places = [r[corpus_pipeline.PLACE] for r in mixed]
+    assert places == sorted(places)
+
+
+def test_stages_keep_columns_of_any_name(spark, mid_dir, monkeypatch):
+    """The texts are made up; so are the columns, which the stages use for themselves elsewhere."""
+    rows = [(i, f"some text about thing {i} " * 3, "en", "web", 9, f"s{i}", f"p{i}", 7, None) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, score string, place string, row_key int, kinds int")
+    monkeypatch.setattr(corpus_pipeline.toxicity, "train_on_labels", lambda *_: corpus_pipeline.toxicity.Grammar())
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.saved(stage(spark, docs, mid_dir), name)
+    assert sorted(tuple(r) for r in docs.select("doc_id", "score", "place", "row_key", "kinds").collect()) == [(i, f"s{i}", f"p{i}", 7, None) for i in range(6)]
+    assert corpus_pipeline.encode(spark, docs, mid_dir).columns == ["doc_id", "source", "place", "token_ids", "n_tokens"]
 
 
 def test_turns_without_a_conversation_are_left_out(spark):

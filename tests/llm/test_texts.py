@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import pytest
 import tiktoken
@@ -178,3 +179,24 @@ def test_warc_derivatives(spark):
     assert set(rows) == {(1, "metadata"), (1, "conversion"), (2, "unreadable"), (3, "unreadable")}
     assert bytes(rows[1, "conversion"].record).endswith("\r\n\r\nCafé\nmore\r\n\r\n".encode())
     assert rows[1, "conversion"].refers_to == "<urn:uuid:1>" and b"source-payload-digest-valid: true" in rows[1, "metadata"].record
+
+
+def test_only_text_is_converted(spark):
+    """The responses are made up."""
+    page, raw = b"<p>Hello", zlib.compressobj(wbits=-15)
+    sent = {1: (b"image/jpeg", b"", b"\xff\xd8\xff"), 2: (b"text/html", b"br", b"??"), 3: (b"text/html", b"x-gzip", gzip.compress(page)), 4: (b"text/html", b"deflate", raw.compress(page) + raw.flush()),
+            5: (b"text/html", b"deflate", zlib.compress(page)), 6: (b"text/plain", b"", page)}
+    rows = []
+    for i, (kind, packing, body) in sent.items():
+        http = b"HTTP/1.1 200 OK\r\nContent-Type: " + kind + b"\r\nContent-Encoding: " + packing + b"\r\n\r\n" + body
+        rows.append((i, b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: " + str(len(http)).encode() + b"\r\n\r\n" + http))
+    out = [(r.id, r.record_type) for r in warc.derive_records(spark.createDataFrame(rows, "id int, record binary"), "id").collect()]
+    assert sorted(out) == sorted([(i, "metadata") for i in sent] + [(i, "conversion") for i in (3, 4, 5, 6)])
+
+
+def test_session_without_a_key_draws_one(spark):
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    key = pseudonyms.session_key(spark)
+    assert len(key) == 64 and pseudonyms.session_key(spark) == key
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert pseudonyms.session_key(spark) != key
