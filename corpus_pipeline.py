@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic documents and near copies, replace
 personal data, mix the sources, and encode. Each stage takes (spark, docs, data folder)
 and works on all documents that the one before it kept. Ids may be null or repeated: rows are told
-apart by ``row_key``, which the first stage gives them and which holds once its result is written."""
+apart by ``_row_key``, which the first stage gives them and which holds once its result is written. Names
+that start with ``_`` are the pipeline's own; documents may have columns of any other name."""
 
 from __future__ import annotations
 
@@ -12,7 +13,8 @@ from starling.llm import bpe, mixing, near_duplicates, pseudonyms, toxicity
 from starling.llm.tables import saved
 
 
-ROW = "row_key"
+#: Columns that the stages add: what tells rows apart, and the training order.
+ROW, PLACE = "_row_key", "_place"
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -27,7 +29,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the pattern grammar scores under one half."""
     grammar = toxicity.train_on_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return with_row_keys(toxicity.match_clauses(docs, grammar).filter("score < 0.5").select(docs.columns))
+    others = F.struct([c for c in docs.columns if c != "text"]).alias("_others")
+    kept = toxicity.match_clauses(docs.select("text", others), grammar).filter("score < 0.5").select("text", "_others.*")
+    return with_row_keys(kept.select(docs.columns))
 
 
 def drop_near_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,14 +49,15 @@ def replace_personal_data(spark, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def mix_sources(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document at least once; small sources' documents up to twice, to even out the mix.
-    In training order, which ``place`` keeps."""
+    In training order, which ``_place`` keeps."""
     docs = keyed(docs)
-    return docs.join(mixing.mix(docs, ROW).select(ROW, "place"), ROW).orderBy("place")
+    return docs.join(mixing.mix(docs, ROW).select(ROW, F.col("place").alias(PLACE)), ROW).orderBy(PLACE)
 
 
 def encode(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, with its place in the training order if it has one."""
-    return bpe.encode_texts(docs.select("doc_id", "source", *(c for c in docs.columns if c == "place"), "text")).drop("text").withColumn("n_tokens", F.size("token_ids"))
+    place = [F.col(PLACE).alias("place")] if PLACE in docs.columns else []
+    return bpe.encode_texts(docs.select("doc_id", "source", *place, "text")).drop("text").withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
