@@ -3,11 +3,12 @@
 import csv
 import os
 import re
+from collections import Counter
 
 import pytest
 
 from starling.plans import crash_schema as cs
-from starling.plans import ingest
+from starling.plans import comparisons, ingest
 from starling.sources.csv_files import parse_files, read_csv_files
 from tests import brute
 from tests.oracle import assert_same_rows, rows_of_spark
@@ -62,3 +63,19 @@ def test_files_of_one_name_stay_apart(spark, tmp_path):
         (tmp_path / office / "notes.csv").write_text(f'a,b\n"{office}\n",1\n')
     rows = parse_files(read_csv_files(spark, str(tmp_path / "*")), ["a"]).collect()
     assert {(r.file_path.split("/")[-2], r.fields[0]) for r in rows} == {("north", "north\n"), ("south", "south\n")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_offices_against_expectation(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = [r for r in ingest.ingest_csv_files(spark, data_dir).collect() if r.crash_type is not None]
+    cell = lambda r: (r.lighting_condition, r.roadway_surface_cond, None if r.weather_condition is None else r.weather_condition.strip().lower())
+    hurt = lambda r: r.crash_type == "INJURY AND/OR TOW"
+    every, injured = Counter(map(cell, rows)), Counter(cell(r) for r in rows if hurt(r))
+    want = []
+    for office in {r.file_path.rpartition("/")[0] for r in rows}:
+        own = [r for r in rows if r.file_path.rpartition("/")[0] == office]
+        expected = sum(injured[cell(r)] / every[cell(r)] for r in own)
+        want.append((office, len(own), sum(map(hurt, own)), round(expected, 6), round(sum(map(hurt, own)) / expected, 6)))
+    assert len(want) > 1
+    assert_same_rows(rows_of_spark(comparisons.compare_offices(spark, data_dir)), want)
