@@ -87,12 +87,62 @@ def test_repeated_words_equal_brute_force():
         assert quality.repeated_words([w.encode() for w in words]) == len(covered)
 
 
-def test_byte_model_sums_to_one():
-    keys, counts = quality.np.unique(quality.grams(b"abracadabra, the cat sat on the mat. " * 3), return_counts=True)
-    model = quality.ByteModel.fit(keys, counts)
-    for context in (b"ab", b"zz"):
-        total = sum(2.718281828 ** -model.log_perplexity(context + bytes([c])) for c in range(256))
-        assert 0.97 < total < 1.03
+def test_word_codes_tell_words_apart():
+    texts = ["The cat\u2028x THE  \n cat", "", " é É the\x00 ", "日本 the"]
+    codes, where = quality.word_codes(texts)
+    words = [(w.lower() if w.isascii() else w, i) for i, t in enumerate(texts) for w in re.findall(r"[^\x20\x09-\x0D]+", t)]
+    assert where.tolist() == [i for _, i in words] and len(set(codes.tolist())) == len({w for w, _ in words})
+    assert all((codes[i] == codes[j]) == (v == w) for i, (v, _) in enumerate(words) for j, (w, _) in enumerate(words))
+    assert len(quality.word_codes([])[0]) == len(quality.word_codes(["", " "])[0]) == 0
+
+
+def test_pairs_equal_plain_counts(spark):
+    """Each pair counts its different predecessors, however often a text is repeated."""
+    texts = ["a b c a b d", "x b c", "a b c a b d", None, "", "b c"]
+    df = spark.createDataFrame([(t,) for t in texts * 3], "text string")
+    frequent, total = quality.frequent_words(df, share=0.0, fewest=1)
+    model = quality.train_pairs(df, frequent)
+    names = {int(quality.symbols_of(quality.word_codes([w])[0], frequent)[0]): w for w in "abcdx"} | {quality.START: "^"}
+    runs = {run for t in texts for w in [["^", "^", *(t or "").split()]] for run in zip(w, w[1:], w[2:])}
+    wanted = {}
+    for _, v, w in runs:
+        wanted[v, w] = wanted.get((v, w), 0) + 1
+    assert {(names[int(p) >> 16], names[int(p) & 65535]): int(n) for p, n in zip(model.pairs, model.counts, strict=True)} == wanted
+    assert total == 3 * sum(len((t or "").split()) for t in texts)
+
+
+def test_shuffled_words_are_noise(spark):
+    """In this made-up language, each word has three possible successors."""
+    draw = random.Random(3)
+    after = {w: [draw.randrange(300) for _ in range(3)] for w in range(300)}
+
+    def text():
+        words = [draw.randrange(300)]
+        while len(words) < 200:
+            words.append(draw.choice(after[words[-1]]))
+        return words
+
+    rows = [text() for _ in range(320)]
+    rows = [(i, " ".join(f"w{w}" for w in (draw.sample(t, len(t)) if i < 20 else t)), "xx") for i, t in enumerate(rows)]
+    out = {r.doc_id: r.kept for r in quality.rate_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(out[i] for i in range(20)) and all(out[i] for i in range(20, 320))
+
+
+def test_rare_words_count_their_contexts(spark):
+    """With no frequent words at all, a word seen after different words is less surprising than a new one, and copies change nothing."""
+    texts = ["p known", "q known", "r known", *(f"s{i} new{i}" for i in range(20))]
+
+    def mean(own):
+        df = spark.createDataFrame([(t,) for t in own], "text string")
+        codes = df.selectExpr("text", "xxhash64(text) text_code").distinct()
+        return {r.text: r.rare_surprise for r in codes.join(quality.rare_surprise(df, quality.np.empty(0, "u8"), 50), "text_code").collect()}
+
+    once, often = mean(texts), mean(texts + texts[-1:] * 30)
+    assert once["p known"] < once["s1 new1"] == pytest.approx(once["s19 new19"]) and often == pytest.approx(once)
+
+
+def test_no_documents_to_rate(spark):
+    assert quality.rate_documents(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
 
 def test_quality_verdicts(spark):
