@@ -4,7 +4,8 @@ Pages of one host share a template. Their DOM trees are aligned by simple tree
 matching, which pairs equal elements in order so that the most nodes match, texts that are
 the same before others, and merged into one wrapper per host. A text that more than half of the host's pages
 show at the same place belongs to the template, unless it stands in an ``article`` element. So does an element that by name or class is a menu, notice, advert,
-comment box or the like, if more than half of the pages have it and the article isn't inside. A page gives all its
+comment box or the like, on however few pages, if the host's articles are known to stand elsewhere. Where no
+``main``, ``article`` or heading tells, more than half of the pages must have it, and it must hold less than half of the text. A page gives all its
 other text blocks. Pages with the same content count once, so copies of an article aren't taken for
 template. A page that has nothing but template gives all it has.
 
@@ -223,7 +224,7 @@ def template_of(wrapper: list) -> tuple[list[list[str]], list[list]]:
     elements, texts = [], []
 
     def look(node: list, at: list[str]) -> None:
-        if "." in node[0] and 2 * node[1] > pages and not holds(node) and (elsewhere or 2 * node[2] < wrapper[2]):
+        if "." in node[0] and not holds(node) and (elsewhere or 2 * node[1] > pages and 2 * node[2] < wrapper[2]):
             elements.append(at)
             return
         if "article" not in at:

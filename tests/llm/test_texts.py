@@ -210,6 +210,14 @@ def test_class_words_do_not_hide_the_article(spark):
     assert all(own == [f"Text {i}" for i in range(len(own))] for own in out.values())
 
 
+def test_comments_on_few_pages_go(spark):
+    """The comments are made up."""
+    comments = "<section class='comments'><p>Reader {0} agrees</p></section>"
+    pages = {"article": "<article><h1>Head {0}</h1><p>Text {0}</p></article>", "main": "<main><h1>Head {0}</h1><p>Text {0}</p></main>", "plain": "<div><h1>Head {0}</h1><p>Text {0}</p></div>"}
+    out = texts_of(spark, {name: [(page + comments * (i % 4 == 1)).format(i) for i in range(10)] for name, page in pages.items()})
+    assert all(own == [f"Head {i}\nText {i}" for i in range(10)] for own in out.values())
+
+
 def test_constant_siblings_are_template(spark):
     def page(i):
         notice = "<p>All rights reserved</p>"
