@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -218,6 +219,40 @@ def test_comments_on_few_pages_go(spark):
     assert all(own == [f"Head {i}\nText {i}" for i in range(10)] for own in out.values())
 
 
+def test_shared_subheadings_stay(spark):
+    """The recipes are made up."""
+    recipe = "<h1>Soup {0}</h1><h2>Ingredients</h2><p>Leek {0}</p><h2>Method</h2><p>Boil {0}</p>"
+    parts = "<section><h2>Ingredients</h2><p>Leek {0}</p></section><section><h2>Method</h2><p>Boil {0}</p></section>"
+    menu, end = "<div><p>Home</p><p>News</p></div>", "<div><h2>About</h2><p>All recipes are ours</p></div>"
+    pages = {"main": f"<body>{menu}<main>{recipe}</main>{end}</body>", "div": f"<body>{menu}<div>{recipe}</div>{end}</body>", "parts": f"<body>{menu}<div><h1>Soup {{0}}</h1>{parts}</div>{end}</body>"}
+    out = texts_of(spark, {name: [page.format(i) for i in range(6)] for name, page in pages.items()})
+    assert all(own == [f"Soup {i}\nIngredients\nLeek {i}\nMethod\nBoil {i}" for i in range(6)] for own in out.values())
+
+
+def test_page_order_and_element_numbers_do_not_matter(spark):
+    """The pages are made up: many texts in one place, a notice on 26 of 50 pages, and comment boxes with names of their own."""
+    def page(i):
+        notice = "Closed on Monday" if i % 50 < 26 else f"News {i}"
+        return f"<body><div><p>{notice}</p><p>Menu</p></div><div><h1>Head {i}</h1>" + "".join(f"<p>Text {i} {k}</p>" for k in range(i % 7)) + f"</div><div id='comment-x{i}'><p>Reader {i}</p></div></body>"
+
+    pages = [page(i) for i in range(50)]
+    out = texts_of(spark, {"up": pages, "down": pages[::-1]})
+    assert out["up"] == out["down"][::-1]
+    assert all("Closed" not in text and "Menu" not in text and "Reader" not in text and f"Head {i}" in text for i, text in enumerate(out["up"]))
+
+
+def test_best_pairs_weigh_the_most():
+    rng = np.random.default_rng(5)
+    for n, m in [(1, 1), (1, 6), (6, 1), (4, 7), (9, 5), (30, 40)] * 5:
+        table = rng.integers(0, 4, (n, m))
+        best = np.zeros((n + 1, m + 1), int)
+        for i in range(n):
+            for j in range(m):
+                best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + table[i, j])
+        pairs = html_text.best_pairs(table.__getitem__, 0, n, 0, m)
+        assert sum(table[p] for p in pairs) == best[n, m] and all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
+
+
 def test_constant_siblings_are_template(spark):
     def page(i):
         notice = "<p>All rights reserved</p>"
