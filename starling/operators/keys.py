@@ -12,6 +12,10 @@
 4. a row with multiplicity m expands to m consecutive ids; very large
    multiplicities are first split into chunks that are spread over tasks.
 
+``number_once_shuffled`` does the same for wide tables with few repeated rows, such as
+facts: rows are numbered where the pre-aggregation's shuffle has put them, so only
+further copies of repeated rows move again.
+
 ``number_in_order`` numbers rows that are unique on (prefix..., seq) in that
 exact order, in blocks of ``block_size`` consecutive seq values, so a single
 prefix value holding most rows is still spread over many tasks.
@@ -22,9 +26,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.session import run_dir
+
 DEFAULT_BUCKETS = 256
 ROWS_PER_BUCKET = 1_000_000
 EXPAND_CHUNK = 1 << 16
+#: ``monotonically_increasing_id`` holds the task above this many bits, and the row's place in the task below.
+TASK_SHIFT = 33
 
 
 def _asc(cols) -> list[Column]:
@@ -55,6 +63,40 @@ def number_rows(df: DataFrame, id_col: str = "id", order_cols=None, buckets: int
         base = df.withColumn("__n", F.lit(1).cast("bigint"))
     else:
         base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    ranged = _ranged(base, order_cols, nb, first_id)
+    if distinct:
+        return ranged.withColumn(id_col, F.col("__first")).select(id_col, *cols)
+    return _expanded(ranged, id_col, cols)
+
+
+def number_once_shuffled(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """Add ``id_col`` numbering the rows 1, 2, ... after a single shuffle of ``df``.
+
+    Equal rows meet in one record, which keeps its place within its task; a table with one
+    row per task gives the offsets. Further copies are numbered after all different rows. The same rows
+    get the same ids for the same ``spark.sql.shuffle.partitions``. The records are written to the work
+    root first, so ids hold when executors are lost.
+    """
+    spark, cols = df.sparkSession, df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    # In order of the shuffle's own partitions, so that tasks that read several of them change nothing.
+    partition = F.pmod(F.hash(*cols), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    placed = counted.sortWithinPartitions(partition, *_asc(cols)).withColumn("__at", F.monotonically_increasing_id())
+    path = run_dir(spark, "numbered_rows")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path).withColumn("__task", F.shiftright("__at", TASK_SHIFT))
+    sizes = placed.groupBy("__task").agg(F.count(F.lit(1)).alias("__rows"), F.count_if(F.col("__n") > 1).alias("__repeated"))
+    different, repeated = sizes.agg(F.coalesce(F.sum("__rows"), F.lit(0)), F.coalesce(F.sum("__repeated"), F.lit(0))).first()
+    before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__task", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__off"))
+    place = F.col("__at").bitwiseAND(F.lit((1 << TASK_SHIFT) - 1))
+    first = placed.join(F.broadcast(offsets), "__task").select((F.col("__off") + place + 1).alias(id_col), *cols)
+    copies = placed.where(F.col("__n") > 1).select(*cols, (F.col("__n") - 1).alias("__n"))
+    return first.unionByName(_expanded(_ranged(copies, cols, buckets_for(repeated), different + 1), id_col, cols))
+
+
+def _ranged(base: DataFrame, order_cols: list, nb: int, first_id: int | Column) -> DataFrame:
+    """Different rows that stand for ``__n`` copies each, with the range of ids ``__first`` to ``__last`` of these."""
     distinct_rows = base.withColumn("__b", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(nb)))
     sizes = distinct_rows.groupBy("__b").agg(F.sum("__n").alias("__size"))
     # At most `buckets` rows: the running total over buckets is a tiny table.
@@ -63,13 +105,15 @@ def number_rows(df: DataFrame, id_col: str = "id", order_cols=None, buckets: int
         (F.coalesce(F.sum("__size").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)),
                     F.lit(0))).alias("__off"))
     within = Window.partitionBy("__b").orderBy(*_asc(order_cols)).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = (distinct_rows.withColumn("__end", F.sum("__n").over(within))
-              .join(F.broadcast(offsets), "__b")
-              .withColumn("__last", F.col("__off") + F.col("__end") + F.lit(first_id) - 1)
-              .withColumn("__first", F.col("__last") - F.col("__n") + 1))
+    return (distinct_rows.withColumn("__end", F.sum("__n").over(within))
+            .join(F.broadcast(offsets), "__b")
+            .withColumn("__last", F.col("__off") + F.col("__end") + F.lit(first_id) - 1)
+            .withColumn("__first", F.col("__last") - F.col("__n") + 1))
+
+
+def _expanded(ranged: DataFrame, id_col: str, cols: list) -> DataFrame:
+    """One row for each id of the ranges."""
     out_cols = [id_col] + cols
-    if distinct:
-        return ranged.withColumn(id_col, F.col("__first")).select(*out_cols)
     single = ranged.where(F.col("__n") == 1).withColumn(id_col, F.col("__first"))
     # Multiplicities above one: expand by chunks first, so a hot row is spread over tasks.
     multi = (ranged.where(F.col("__n") > 1)

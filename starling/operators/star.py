@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.numbers import whole_number_to_long
 from starling.operators.cleaning import require_non_empty
-from starling.operators.keys import buckets_for, number_rows
+from starling.operators.keys import number_once_shuffled, number_rows
 from starling.session import WIDE_PLAN_SETTINGS, ensure_checkpoint_dir, session_conf
 from starling.sources.tables import append, overwrite, table_exists
 
@@ -178,13 +178,8 @@ def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarS
 def build_fact(clean: DataFrame, dim_tables: dict, spec: StarSpec) -> DataFrame:
     """Fact rows: one per clean row, keys resolved, columns projected, ids 1..n."""
     projected = project_fact(resolve_keys(clean, dim_tables, spec), spec)
-    # Numbering reads its input several times (histogram, bucket sizes, expansion);
-    # a reliable checkpoint in the shared checkpoint folder keeps the five joins
-    # from being recomputed and cuts the lineage of the long plan.
-    ensure_checkpoint_dir(clean.sparkSession)
     with session_conf(clean.sparkSession, WIDE_PLAN_SETTINGS):
-        projected = projected.checkpoint(eager=True)
-    numbered = number_rows(projected, spec.fact_id, buckets=buckets_for(projected.count()))
+        numbered = number_once_shuffled(projected, spec.fact_id)
     return numbered.select(spec.fact_id, *[n for n, _ in spec.fact_columns])
 
 

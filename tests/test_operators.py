@@ -1,6 +1,7 @@
 """Generic operators on small hand-made tables with hand-worked answers."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 from starling.operators import profiling as prof
 from starling.operators import sketches
 from starling.operators.cleaning import EmptyInputError, dedup_rows, fill_values, impute, require_non_empty
-from starling.operators.keys import buckets_for, number_in_order, number_rows
+from starling.operators.keys import buckets_for, number_in_order, number_once_shuffled, number_rows
 from starling.operators.quantiles import exact_quantiles
-from starling.operators.ranking import rank_by_count
 from starling.operators.ranking import code_point_order, rank_by_count
 from starling.operators.star import data_bytes, sized_broadcast
 
@@ -146,6 +146,15 @@ def test_broadcast_is_decided_by_bytes(spark):
     assert "ResolvedHint" not in sized_broadcast(df, 1031)._jdf.queryExecution().analyzed().toString()
 
 
+def test_number_once_shuffled(spark):
+    rows = [(i % 700, None if i % 5 else f"t{i % 3}", float(i % 2)) for i in range(2000)] + [(7, "hot", 0.5)] * 3000
+    df = spark.createDataFrame(rows, "a int, b string, c double")
+    first, again = ([tuple(r) for r in number_once_shuffled(part, "id").orderBy("id").collect()] for part in (df, df.repartition(5)))
+    assert first == again and [r[0] for r in first] == list(range(1, 5001))
+    assert Counter(r[1:] for r in first) == Counter(rows)
+    assert number_once_shuffled(df.limit(0), "id").collect() == []
+
+
 def test_number_in_order(spark):
     rows = [("b", 5), ("a", 3), ("a", 1), ("b", 2), (None, 4)]
     df = spark.createDataFrame(rows, "f string, n long")
