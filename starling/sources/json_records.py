@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON lines, keeping null fields as explicit nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write ``df`` as gzipped JSON lines, keeping null fields as explicit nulls. Every record repeats all
+    column names, so plain text would take many times the space of the table."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").option("compression", "gzip").json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:

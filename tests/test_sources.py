@@ -53,3 +53,13 @@ def test_layers_and_projections(spark):
     assert drop_if_present(df, ["s", "absent"]).columns == ["id", "d"]
     nan = spark.createDataFrame([(float("nan"),), (1.0,)], "d double").select(nan_to_null("d").alias("d"))
     assert [r.d for r in nan.collect()] == [None, 1.0]
+
+
+def test_json_records_take_little_space(spark, tmp_path):
+    # Made up for this test: short values under long names, as in a wide record table.
+    rows = spark.range(2000).select(*[(F.col("id") % 5).alias(f"a_rather_long_column_name_{i}") for i in range(20)])
+    path = str(tmp_path / "records")
+    write_json_records(rows, path)
+    written = sum(f.stat().st_size for f in (tmp_path / "records").glob("part-*"))
+    assert written < 2000 * 20 * len("a_rather_long_column_name_") / 10
+    assert read_json_records(spark, path, rows.schema).exceptAll(rows).isEmpty()
