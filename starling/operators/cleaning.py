@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starling.operators.packing import Packing
 from starling.operators.quantiles import exact_quantiles, modes_from_histogram, shared_histogram
 
 
@@ -79,5 +80,7 @@ def impute_median(df: DataFrame, column: str) -> DataFrame:
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """Keep one row of each group of rows equal in every column (null equals null)."""
-    return df.dropDuplicates()
+    """Keep one row of each group of rows equal in every column (null equals null). Rows are packed while
+    they are compared, so wide tables move few bytes; this reads ``df`` twice."""
+    packing = Packing(df)
+    return packing.unpack(packing.pack(df).dropDuplicates())

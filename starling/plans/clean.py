@@ -67,16 +67,20 @@ def parsed_before_imputation(raw: DataFrame) -> DataFrame:
 
 def clean_records(raw: DataFrame, normalize=cs.NORMALIZED_COLUMNS, coerce=("age_of_driver",),
                   drop=("crash_date", "damage"), fills: dict | None = None) -> DataFrame:
-    """Raw rows (without landing columns) -> clean rows, in the documented order.
-    ``fills`` may carry precomputed fill values; otherwise they are computed."""
-    df = impute(parsed_before_imputation(raw), fills if fills is not None else damage_fills(raw))
+    """Raw rows (without landing columns) -> clean rows, as if in the documented order.
+    ``fills`` may carry precomputed fill values; otherwise they are computed, from all rows.
+
+    Date parts and damage bounds follow from ``crash_date`` and ``damage``, so rows that are equal without them are equal
+    with them. They are added only after de-duplication, which has fewer columns to move then."""
+    fills = fills if fills is not None else damage_fills(raw)
+    df = raw
     for c in normalize:
         if c in df.columns:
             df = df.withColumn(c, normalize_text(c))
     for c in coerce:
         if c in df.columns:
             df = df.withColumn(c, coerce_int(F.col(c).cast("string")))
-    return drop_if_present(dedup_rows(df), drop)
+    return drop_if_present(impute(parsed_before_imputation(dedup_rows(df)), fills), drop)
 
 
 def clean_records_keep_rows(raw: DataFrame, drop=("crash_date", "damage"), fills: dict | None = None) -> DataFrame:
