@@ -112,6 +112,17 @@ def test_pairs_equal_plain_counts(spark):
     assert total == 3 * sum(len((t or "").split()) for t in texts)
 
 
+def test_pairs_outside_the_table_count_as_much(spark, monkeypatch):
+    """The table of pairs only saves time: without any pair in it, every text gets the same perplexity."""
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefghij", k=60)) for _ in range(30)]
+    df = spark.createDataFrame([(i, t, "xx") for i, t in enumerate([*texts, *texts[:1] * 5, None])], "doc_id long, text string, lang string")
+    rate = lambda: {r.doc_id: r.log_perplexity for r in quality.rate_documents(df).collect()}
+    usual = rate()
+    monkeypatch.setattr(quality, "SMALLEST_SHARE", 2.0)
+    assert rate() == pytest.approx(usual) and len({round(x, 6) for x in usual.values() if x is not None}) > 20
+
+
 def test_shuffled_words_are_noise(spark):
     """In this made-up language, each word has three possible successors."""
     draw = random.Random(3)
