@@ -275,3 +275,20 @@ def duplicate_rows(df: DataFrame, columns=None) -> DataFrame:
 def preview(df: DataFrame, order_cols, n: int = 10) -> DataFrame:
     """The first ``n`` rows in ``order_cols`` order (nulls first), repeatably."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).limit(n)
+
+
+def preview_distinct(df: DataFrame, key_cols, n: int = 10) -> DataFrame:
+    """``preview`` with one row for each key. Only the rows shown are shuffled: the last key among them is looked for
+    first, over the key columns alone, ``n`` rows at a time. Each look goes on after the keys found before it, so there are at most ``n``."""
+    key = F.struct(*key_cols)
+    types = dict(df.dtypes)
+    found, after = 0, None
+    while found < n:
+        rest = df.select(*key_cols) if after is None else df.where(key > after).select(*key_cols)
+        keys = list(dict.fromkeys(map(tuple, preview(rest, key_cols, n).collect())))[:n - found]
+        if not keys:
+            break
+        found += len(keys)
+        after = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(key_cols, keys[-1], strict=True)])
+    shown = df.limit(0) if after is None else df.where(key <= after)
+    return preview(shown.dropDuplicates(list(key_cols)), key_cols, n)

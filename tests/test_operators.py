@@ -46,6 +46,18 @@ def test_dedup_nulls_equal(spark):
     assert prof.duplicate_rows(df.limit(0)).first()[0] == 0
 
 
+def test_preview_shuffles_only_what_it_shows(spark):
+    """More copies of the first keys than rows are shown; nulls come first."""
+    keys = [(None, 3), ("a", None), ("a", 2)] * 7 + [("b", i) for i in range(50)]
+    df = spark.createDataFrame([(*k, f"{k}") for k in keys], "f string, n long, v string").repartition(4)
+    order = lambda k: [(x is not None, x or 0) for x in k]
+    for n in (1, 2, 5, 100):
+        out = prof.preview_distinct(df, ["f", "n"], n)
+        assert [tuple(r) for r in out.collect()] == [(*k, f"{k}") for k in sorted(set(keys), key=order)[:n]]
+    assert prof.preview_distinct(df.limit(0), ["f", "n"]).columns == df.columns and prof.preview_distinct(df.limit(0), ["f", "n"]).isEmpty()
+    assert "<=" in prof.preview_distinct(df, ["f", "n"])._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_require_non_empty(spark):
     with pytest.raises(EmptyInputError):
         require_non_empty(nums(spark, []), "clean")
