@@ -30,6 +30,10 @@ def test_dimension_joins_are_broadcast(spark, small_dir):
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_yearly_change_cleans_rows_once(spark, small_dir):
+    assert plan_of(reports.year_over_year_change(spark, small_dir)).count("FileScan parquet") == 1
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_of(profiles.damage_label_ranges(spark, small_dir))
     assert "ReadSchema: struct<damage:string>" in plan
