@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.plans.clean import clean_frame
-from starling.session import run_dir
+from starling.session import ensure_checkpoint_dir, run_dir
 from starling.sources.tables import overwrite
 
 PATTERN_COLUMNS = ("traffic_control_device", "weather_condition", "lighting_condition", "first_crash_type",
@@ -21,21 +22,46 @@ def frequent_patterns(rows: DataFrame, columns, rarity: int = RARITY) -> DataFra
     ``rarity`` of ``rows`` holds together. Values are written ``column=value``, in the order of ``columns``;
     ``lift`` is how much more often they meet than if they were independent. ``rows`` are read several times.
 
-    Rare values are dropped before any are combined. For each set of columns, at most ``rarity`` patterns
+    Rare values are dropped first, and rows that are equal without them are counted together. Patterns then grow by one value
+    at a time, only from frequent ones. For each set of columns, at most ``rarity`` patterns
     are so frequent, so the result is small however large the table."""
+    spark, columns = rows.sparkSession, list(columns)
+    ensure_checkpoint_dir(spark)
+    base = run_dir(spark, "frequent_patterns")
     total = rows.count()
-    items = rows.select(F.array_compact(F.array(*[F.concat(F.lit(f"{c}="), F.col(c)) for c in columns])).alias("items"))
-    # Half a row less, so that rounding can't lose a pattern that reaches the limit exactly.
-    least = max(0.0, (-(-total // rarity) - 0.5) / total) if total else 1.0
-    found = FPGrowth(itemsCol="items", minSupport=least).fit(items).freqItemsets
-    shares = found.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("item"), (F.col("freq") / total if total else F.lit(0.0)).alias("share"))
-    place = lambda item: F.array_position(F.array(*[F.lit(c) for c in columns]), F.substring_index(item, "=", 1))
-    ordered = F.transform(F.array_sort(F.transform("items", lambda item: F.struct(place(item).alias("place"), item.alias("item")))), lambda x: x["item"])
-    patterns = found.where((F.size("items") > 1) & (F.col("freq") * rarity >= total)).select(ordered.alias("pattern"), F.col("freq").alias("crashes"))
-    by_chance = (patterns.select("pattern", "crashes", F.explode("pattern").alias("item")).join(F.broadcast(shares), "item")
-                 .groupBy("pattern", "crashes").agg(F.product("share").alias("chance")))
+    often = F.col("crashes") * rarity >= total
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)])).alias("v")
+    # At most ``rarity`` items for each column. Their numbers follow the order of ``columns``.
+    items = (rows.select(values).where("v.value is not null").groupBy("v.place", "v.value").agg(F.count(F.lit(1)).alias("crashes"))
+             .where(often).orderBy("place", "value").collect())
+    numbers = []
+    for i, c in enumerate(columns):
+        own = [n for n, item in enumerate(items) if item.place == i]
+        if own:
+            at = F.array_position(F.lit([items[n].value for n in own]), F.col(c).cast("string"))
+            numbers.append(F.when(at > 0, at.cast("int") + own[0]))
+    held = F.array_compact(F.array(*numbers)).cast("array<int>").alias("items")
+    alike = rows.select(held).groupBy("items").agg(F.count(F.lit(1)).alias("crashes")).checkpoint(eager=True)
+
+    found = [spark.createDataFrame([], "pattern array<int>, crashes bigint")]
+    grown = alike.select(F.lit([]).cast("array<int>").alias("pattern"), F.col("items").alias("rest"), "crashes")
+    for size in range(1, len(columns) + 1):
+        longer = grown.select("pattern", "rest", "crashes", F.posexplode("rest").alias("at", "item")).select(
+            F.array_append("pattern", F.col("item")).alias("pattern"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "crashes")
+        if size > 1:
+            found.append(longer.groupBy("pattern").agg(F.sum("crashes").alias("crashes")).where(often).checkpoint(eager=True))
+            longer = longer.join(F.broadcast(found[-1].select("pattern")), "pattern", "left_semi")
+        # What can still follow a pattern is often the same, so there are fewer rows from size to size.
+        if size < len(columns):
+            overwrite(longer.where(F.size("rest") > 0).groupBy("pattern", "rest").agg(F.sum("crashes").alias("crashes")), f"{base}/{size}")
+            grown = spark.read.parquet(f"{base}/{size}")
+
+    label = F.lit([f"{columns[item.place]}={item.value}" for item in items]).cast("array<string>")
+    share = F.lit([item.crashes / total for item in items]).cast("array<double>")
+    chance = F.aggregate("pattern", F.lit(1.0), lambda product, item: product * F.element_at(share, item))
     support = F.col("crashes") / F.lit(max(total, 1))
-    return by_chance.select("pattern", "crashes", support.alias("support"), (support / F.col("chance")).alias("lift"))
+    return reduce(DataFrame.unionByName, found).select(
+        F.transform("pattern", lambda item: F.element_at(label, item)).alias("pattern"), "crashes", support.alias("support"), (support / chance).alias("lift"))
 
 
 def condition_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
