@@ -264,6 +264,24 @@ def kde(df: DataFrame, columns, points: int = 200, bins: int = 30) -> DataFrame:
                       (dens * F.col("n") * (F.col("vmax") - F.col("vmin")) / bins).alias("scaled"))
 
 
+def row_digest(df: DataFrame, columns) -> list[Column]:
+    """Grouping columns that are equal where all ``columns`` are (null equals null): 16 bytes of a SHA-256 digest, named
+    ``__digest``, for all plain values, then any columns of other types as they are. So wide rows needn't be moved to be compared."""
+    types = {c: df.schema[c].dataType for c in columns}
+    plain = [c for c in columns if types[c] in (T.StringType(), T.BooleanType(), T.DateType(), T.TimestampNTZType()) or isinstance(types[c], T.NumericType)]
+
+    def marked(c: str) -> Column:
+        """The value as text that shows where it ends."""
+        if types[c] == T.StringType():
+            return F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+        text = F.col(c).cast("string")
+        # 0.0 equals -0.0.
+        return F.concat(F.coalesce(F.when(F.col(c) == 0, F.lit("0")).otherwise(text) if isinstance(types[c], T.FractionalType) else text, F.lit("-")), F.lit(";"))
+
+    digest = F.substring(F.unhex(F.sha2(F.concat(F.lit(""), *map(marked, plain)), 256)), 1, 16).alias("__digest")
+    return [digest, *[F.col(c) for c in columns if c not in plain]]
+
+
 def duplicate_rows(df: DataFrame, columns=None) -> DataFrame:
     """One row: rows that repeat an earlier row (rows minus distinct rows, null
     equal to null) over ``columns``; 0 for an empty table."""

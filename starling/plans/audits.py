@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.text import normalize_text
 from starling.plans import crash_schema as cs
-from starling.operators.profiling import missing, value_text
+from starling.operators.profiling import missing, row_digest, value_text
 from starling.operators.star import sized_broadcast
 from starling.plans.ingest import raw_from_lines
 from starling.plans.inputs import csv_lines, raw_reports
@@ -36,23 +36,20 @@ def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line whose 24 source values repeat those of an earlier line, linked
-    to the earliest line holding them. Records are grouped by their values with
+    to the earliest line holding them. Records are grouped by a digest of their values with
     map-side ``min``/``max`` of the line key - copies of one line are identical,
     so a group spans several lines exactly when the two differ - and a record
     repeated on millions of lines costs one small group record. The repeated
     groups are checkpointed and broadcast back when a count proves them small."""
     raw = raw_reports(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    groups = (raw.groupBy(*cs.SOURCE_COLUMNS)
+    lines = raw.select(*KEY, *row_digest(raw, cs.SOURCE_COLUMNS))
+    groups = (lines.groupBy("__digest")
               .agg(F.min(F.struct(*KEY)).alias("__first"), F.max(F.struct(*KEY)).alias("__last"))
               .where(F.col("__first") != F.col("__last")).drop("__last")
               .checkpoint(eager=True))
-    g = sized_broadcast(groups)
-    cond = [raw[c].eqNullSafe(g[c]) for c in cs.SOURCE_COLUMNS]
-    joined = raw.join(g, cond, "inner")
-    linked = joined.where(F.struct(raw["source_file"], raw["line_no"]) != F.col("__first")).select(
-        raw["source_file"], raw["line_no"],
-        F.col("__first.source_file").alias("first_source_file"), F.col("__first.line_no").alias("first_line_no"))
+    linked = lines.join(sized_broadcast(groups), "__digest").where(F.struct(*KEY) != F.col("__first")).select(
+        *KEY, F.col("__first.source_file").alias("first_source_file"), F.col("__first.line_no").alias("first_line_no"))
     return linked.dropDuplicates(KEY)
 
 

@@ -60,3 +60,10 @@ def test_patterns_at_the_limit(spark):
     df = spark.createDataFrame(rows, "p string, q string, r string")
     assert rows_of_spark(patterns.frequent_patterns(df, ["p", "q", "r"])) == [(("p=a=b", "q=x"), 7, 0.01, 100.0)]
     assert patterns.frequent_patterns(df.limit(0), ["p", "q", "r"]).count() == 0
+
+
+@pytest.mark.parametrize("query", [audits.duplicate_groups])
+def test_lines_are_compared_without_their_texts(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line or "Join" in line]
+    assert moved and not any("prim_contributory_cause" in line for line in moved)
