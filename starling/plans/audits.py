@@ -57,14 +57,15 @@ def probable_repeat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that probably report an earlier line's crash again: the same file and values, but for the
     damage band, and at most ``REPEAT_MINUTES`` after another report of it. Reports in time order are cut wherever
     the gap is longer; each run is one crash, linked to its first line."""
-    lines = distinct_lines(spark, data_dir).where(F.col("crash_date").isNotNull())
-    same = [normalize_text(c) if c in cs.NORMALIZED_COLUMNS else F.col(c) for c in cs.SOURCE_COLUMNS
-            if c not in ("crash_date", "damage", "crash_hour", "crash_day_of_week", "crash_month")]
-    alike = Window.partitionBy("source_file", *same).orderBy("crash_date", "line_no")
+    raw = raw_reports(spark, data_dir).where(F.col("crash_date").isNotNull())
+    raw = raw.withColumns({c: normalize_text(c) for c in cs.NORMALIZED_COLUMNS if c in raw.columns})
+    same = [c for c in cs.SOURCE_COLUMNS if c not in ("crash_date", "damage", "crash_hour", "crash_day_of_week", "crash_month")]
+    lines = raw.select(*KEY, "crash_date", "damage", *row_digest(raw, same)).dropDuplicates(KEY)
+    alike = Window.partitionBy("source_file", "__digest").orderBy("crash_date", "line_no")
     gap = F.timestamp_diff("MICROSECOND", F.lag("crash_date").over(alike), F.col("crash_date"))
     runs = lines.withColumn("__starts", F.when(gap <= REPEAT_MINUTES * 60_000_000, 0).otherwise(1))
     runs = runs.withColumn("__run", F.sum("__starts").over(alike.rowsBetween(Window.unboundedPreceding, 0)))
-    crash = Window.partitionBy("source_file", *same, "__run").orderBy("crash_date", "line_no")
+    crash = Window.partitionBy("source_file", "__digest", "__run").orderBy("crash_date", "line_no")
     first = F.first(F.struct("line_no", "crash_date", "damage")).over(crash.rowsBetween(Window.unboundedPreceding, 0))
     return (runs.withColumn("__first", first).where(F.col("line_no") != F.col("__first.line_no"))
             .select("source_file", "line_no", F.col("__first.line_no").alias("first_line_no"),

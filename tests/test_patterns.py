@@ -62,7 +62,7 @@ def test_patterns_at_the_limit(spark):
     assert patterns.frequent_patterns(df.limit(0), ["p", "q", "r"]).count() == 0
 
 
-@pytest.mark.parametrize("query", [audits.duplicate_groups])
+@pytest.mark.parametrize("query", [audits.duplicate_groups, audits.probable_repeat_reports])
 def test_lines_are_compared_without_their_texts(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange" in line or "Join" in line]
