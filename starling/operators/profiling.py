@@ -285,8 +285,8 @@ def row_digest(df: DataFrame, columns) -> list[Column]:
 def duplicate_rows(df: DataFrame, columns=None) -> DataFrame:
     """One row: rows that repeat an earlier row (rows minus distinct rows, null
     equal to null) over ``columns``; 0 for an empty table."""
-    cols = list(columns or df.columns)
-    g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__c"))
+    rows = df.select(*row_digest(df, list(columns or df.columns)))
+    g = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__c"))
     return g.agg(F.coalesce(F.sum(F.col("__c") - 1), F.lit(0)).cast("bigint").alias("repeated"))
 
 

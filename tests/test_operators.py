@@ -225,3 +225,10 @@ def test_numbers_as_text(spark):
     assert prof.distinct_counts(df, ["x"]).first()["distinct"] == 5
     nan = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,)], "x double")
     assert tuple(prof.describe_numeric(nan, ["x"]).first())[1:3] == (2, 2.0)
+
+
+def test_repeated_rows_are_found_without_moving_them(spark):
+    rows = [("a", "b:", 0.0), ("a", "b:", -0.0), ("ab:", "", 0.0), (None, "-", 1.5), ("-", None, 1.5), (None, "-", 1.5), (None, None, float("nan")), (None, None, float("nan"))]
+    repeated = prof.duplicate_rows(spark.createDataFrame(rows, "p string, q string, n double"))
+    assert repeated.first()[0] == 3
+    assert "hashpartitioning(__digest" in repeated._jdf.queryExecution().executedPlan().toString()
