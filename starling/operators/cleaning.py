@@ -79,8 +79,16 @@ def impute_median(df: DataFrame, column: str) -> DataFrame:
     return impute(df, fill_values(df, {column: "median"}))
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Keep one row of each group of rows equal in every column (null equals null). Rows are packed while
-    they are compared, so wide tables move few bytes; this reads ``df`` twice."""
-    packing = Packing(df)
-    return packing.unpack(packing.pack(df).dropDuplicates())
+def one_per_key(df: DataFrame, keys) -> DataFrame:
+    """Keep one row of each group of rows equal in ``keys`` (null equals null). Rows are dealt out by key first and
+    sorted only then: few are copies, so sorting each part of the input before would just spill."""
+    return df.repartition(*keys).dropDuplicates(list(keys))
+
+
+def dedup_rows(df: DataFrame, keys=(), like: DataFrame | None = None) -> DataFrame:
+    """Keep one row of each group of rows equal in every column, or in ``keys`` if given (null equals null). Rows are packed
+    while they are compared, so wide tables move few bytes. This reads ``df`` twice, or once if ``like``
+    is a table that mostly has the same frequent values."""
+    packing = Packing(df if like is None else like, plain=keys)
+    packed = packing.pack(df)
+    return packing.unpack(one_per_key(packed, keys) if keys else packed.dropDuplicates())

@@ -25,7 +25,7 @@ from starling.functions.text import normalize_text
 from starling.operators.cleaning import dedup_rows, drop_if_present, fill_values, impute
 from starling.plans import crash_schema as cs
 from starling.plans.inputs import raw_reports
-from starling.session import ensure_checkpoint_dir, run_dir
+from starling.session import NARROW_ROW_SETTINGS, ensure_checkpoint_dir, run_dir, session_conf
 from starling.sources.tables import overwrite
 
 DAMAGE_FILLS = {"damage_min": "mode", "damage_max": "median"}
@@ -101,14 +101,20 @@ def keep_rows_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records_keep_rows(raw).select(*cs.LANDING_COLUMNS, *cs.CLEAN_COLUMNS)
 
 
+def write_clean(spark: SparkSession, data_dir: str, folder: str, columns=cs.CLEAN_COLUMNS) -> DataFrame:
+    """Write the clean layer, or some columns of it, under ``folder`` and return it read back."""
+    path = f"{folder}/clean_accidents"
+    with session_conf(spark, NARROW_ROW_SETTINGS):
+        overwrite(clean_frame(spark, data_dir).select(*columns), path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- jobs
 
 
 def clean_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the clean table from the raw layer and return it."""
-    target = f"{run_dir(spark, 'clean_crashes')}/clean_accidents"
-    overwrite(clean_frame(spark, data_dir), target)
-    return spark.read.parquet(target)
+    return write_clean(spark, data_dir, run_dir(spark, "clean_crashes"))
 
 
 def clean_crashes_keep_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.cleaning import dedup_rows
 from starling.operators.star import additions, all_members, build_fact, load_star as load_into
 from starling.plans import crash_schema as cs
 from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame, clean_records
 from starling.plans.ingest import load_raw_if_empty, raw_from_lines
 from starling.plans.inputs import csv_lines, raw_reports_path
 from starling.plans.star_load import LOAD_STAR_INCREMENTAL_SQL, STAR, ensure_star_tables, seed_previous_dimensions
-from starling.session import run_dir
+from starling.session import NARROW_ROW_SETTINGS, run_dir, session_conf
 from starling.sources.json_records import read_json_records, write_json_records
 from starling.sources.stored_tables import StoredTables
 from starling.sources.tables import overwrite, overwrite_partitions, table_path
@@ -45,7 +46,8 @@ def run_daily_chain(spark: SparkSession, data_dir: str, raw_target: str, base: s
     action, raw_rows = load_raw_if_empty(spark, raw_target, lambda: raw_from_lines(csv_lines(spark, data_dir)))
     raw = spark.read.parquet(raw_target)
     clean_path = f"{base}/clean/clean_accidents"
-    overwrite(_clean_from(raw), clean_path)
+    with session_conf(spark, NARROW_ROW_SETTINGS):
+        overwrite(_clean_from(raw), clean_path)
     clean = spark.read.parquet(clean_path)
     model = f"{base}/model"
     ensure_star_tables(spark, model)
@@ -70,9 +72,15 @@ def refresh_tables(tables: StoredTables, lines: DataFrame) -> list:
 
     ``tables`` holds ``raw``, ``clean`` and the star. Lines that raw already has change nothing, dimension members keep
     their ids, and a run that fails leaves all tables as they were. Returns (table, rows before, rows after)."""
+    with session_conf(tables.spark, NARROW_ROW_SETTINGS):
+        return _refreshed(tables, lines)
+
+
+def _refreshed(tables: StoredTables, lines: DataFrame) -> list:
     names = ["raw", "clean", *STAR.tables]
     before = {name: tables.read(name).count() for name in names}
-    after = {"raw": tables.stage("raw", tables.read("raw").unionByName(raw_from_lines(lines)).dropDuplicates(list(cs.LANDING_COLUMNS)))}
+    raw = tables.read("raw")
+    after = {"raw": tables.stage("raw", dedup_rows(raw.unionByName(raw_from_lines(lines)), cs.LANDING_COLUMNS, like=raw))}
     after["clean"] = clean = tables.stage("clean", _clean_from(after["raw"]))
     members = all_members(clean, STAR)
     for d in STAR.dimensions:
@@ -89,7 +97,8 @@ def stored_history(spark: SparkSession, data_dir: str, root: str) -> StoredTable
     Tables that exist are taken where they lie."""
     tables = StoredTables(spark, root)
     tables.adopt("raw", raw_reports_path(data_dir))
-    tables.stage("clean", clean_frame(spark, data_dir))
+    with session_conf(spark, NARROW_ROW_SETTINGS):
+        tables.stage("clean", clean_frame(spark, data_dir))
     for name in STAR.tables:
         tables.adopt(name, table_path(data_dir, f"prev_{name}"))
     tables.commit()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.text import MISSING_TOKENS
+from starling.operators.cleaning import one_per_key
 
 # One field: a quoted field that ends at a comma or the end of the line, or
 # else any text up to the next comma. The look-behind anchors each field at
@@ -49,8 +50,7 @@ def parse_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
     lines dropped, repeated deliveries of a line collapsed (copies are
     identical), trailing carriage return removed. Adds ``fields`` and
     ``n_fields``."""
-    records = (lines.where(F.col("line_no") != header_line)
-               .dropDuplicates(["source_file", "line_no"])
+    records = (one_per_key(lines.where(F.col("line_no") != header_line), ["source_file", "line_no"])
                .withColumn("line", strip_line_end(F.col("line"))))
     return (records.withColumn("fields", split_fields(F.col("line")))
             .withColumn("n_fields", F.size("fields")))

@@ -36,3 +36,12 @@ def test_clean_rows_are_packed_when_they_move(spark, small_dir):
     plan = clean_frame(spark, small_dir).select(F.count("*"))._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     assert moved and not any("traffic_control_device" in line for line in moved)
+
+
+def test_dedup_by_key_moves_packed_rows_once(spark):
+    df = made_up_rows(spark).where("d is null or d != 0").withColumn("key", F.coalesce("i", F.length("t"), F.lit(-1)))
+    kept = dedup_rows(df, ["key"])
+    above, below = kept._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(key")
+    assert "first(__packed_0" in above and "first(t#" not in above and "Sort" not in below
+    assert as_text(kept) == as_text(df.distinct())
+    assert as_text(dedup_rows(df, ["key"], like=df.limit(3))) == as_text(kept)
