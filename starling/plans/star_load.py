@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.functions.numbers import whole_number_to_long
-from starling.operators.profiling import single_row
+from starling.operators.profiling import row_digest, single_row
 from starling.operators.star import (Dimension, build_dimension, denormalize, load_star as load_into,
                                      null_safe_on, number_members, resolution_table, sized_broadcast)
 from starling.plans import crash_schema as cs
-from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame
+from starling.plans.clean import CLEAN_ROWS_SQL, clean_frame, write_clean
 from starling.plans.inputs import previous_dimension
-from starling.session import ensure_checkpoint_dir, run_dir
+from starling.session import NARROW_ROW_SETTINGS, ensure_checkpoint_dir, run_dir, session_conf
 from starling.sources.tables import overwrite, table_exists
 
 STAR = cs.CRASH_STAR
@@ -30,13 +30,6 @@ _SQL_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.Integer
 STAR_CLEAN_COLUMNS = tuple(c for c in cs.CLEAN_COLUMNS if c not in ("alignment", "road_defect"))
 
 
-def write_clean(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Write the clean layer under ``folder`` and return it read back."""
-    path = f"{folder}/clean_accidents"
-    overwrite(clean_frame(spark, data_dir), path)
-    return spark.read.parquet(path)
-
-
 def seed_previous_dimensions(spark: SparkSession, data_dir: str, model_dir: str) -> None:
     """Copy the dimensions of an earlier load into ``model_dir``."""
     for d in STAR.dimensions:
@@ -225,14 +218,18 @@ def star_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(sign).alias("__s"))
 
     flat = denormalize(fact, dims, STAR)
-    diff = (as_compared(clean, 1).unionByName(as_compared(flat, -1))
-            .groupBy(*compare).agg(F.sum("__s").alias("__d"))
+    both = as_compared(clean, 1).unionByName(as_compared(flat, -1))
+    # Digests stand for the rows, which are wide and mostly differ from each other.
+    digests = row_digest(both, compare)
+    diff = (both.select(*digests, "__s").groupBy("__digest").agg(F.sum("__s").alias("__d"))
             .agg(F.coalesce(F.sum(F.when(F.col("__d") > 0, F.col("__d"))), F.lit(0)).alias("mismatched_rows")))
     one = single_row(clean.agg(F.count(F.lit(1)).alias("clean_rows")),
                      fact.agg(F.count(F.lit(1)).alias("fact_rows")), repeated_ids, orphan_keys, diff)
-    return one.select(
+    found = one.select(
         "clean_rows", "fact_rows", F.col("repeated_ids").cast("bigint"), F.col("orphan_keys").cast("bigint"),
         F.col("mismatched_rows").cast("bigint"))
+    with session_conf(spark, NARROW_ROW_SETTINGS):
+        return spark.createDataFrame(found.collect(), found.schema)
 
 
 # ---------------------------------------------------------------- reference SQL
