@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from starling.functions.dates import is_source_format, parse_timestamp_lenient
 from starling.functions.numbers import coerce_int, decimal_text_to_double, whole_number_to_int
+from starling.operators.cleaning import dedup_rows
 from starling.operators.keys import number_in_order
 from starling.plans import crash_schema as cs
 from starling.plans.inputs import csv_files, csv_lines, raw_reports, raw_reports_path
-from starling.session import run_dir
+from starling.session import NARROW_ROW_SETTINGS, run_dir, session_conf
 from starling.sources.csv_files import parse_files
 from starling.sources.csv_lines import field_value, parse_lines
 from starling.sources.tables import append, overwrite, table_exists, table_has_rows
@@ -130,7 +131,8 @@ def merge_deliveries(spark: SparkSession, raw_path: str, new_rows: DataFrame) ->
     key = ["source_file", "line_no"]
     incoming = new_rows.dropDuplicates(key)
     if table_exists(spark, raw_path):
-        present = spark.read.parquet(raw_path).select(*key).distinct()
+        # Stored keys take so few bytes that millions of them would be taken for a table to broadcast.
+        present = spark.read.parquet(raw_path).select(*key).hint("merge")
         incoming = incoming.join(present, key, "left_anti")
     before = spark.read.parquet(raw_path).count() if table_exists(spark, raw_path) else 0
     append(incoming, raw_path)
@@ -180,9 +182,10 @@ def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered lines into a copy of the raw table, keyed by file and
     line; returns the merged raw table, one row per key."""
     target = f"{run_dir(spark, 'append_new_deliveries')}/raw_accidents"
-    overwrite(raw_reports(spark, data_dir), target)
-    merge_deliveries(spark, target, raw_from_lines(csv_lines(spark, data_dir)))
-    return spark.read.parquet(target).dropDuplicates(["source_file", "line_no"])
+    with session_conf(spark, NARROW_ROW_SETTINGS):
+        overwrite(dedup_rows(raw_reports(spark, data_dir), cs.LANDING_COLUMNS), target)
+        merge_deliveries(spark, target, raw_from_lines(csv_lines(spark, data_dir)))
+    return spark.read.parquet(target)
 
 
 # ---------------------------------------------------------------- reference SQL
