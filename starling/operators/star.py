@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starling.functions.numbers import whole_number_to_long
 from starling.operators.cleaning import require_non_empty
 from starling.operators.keys import number_once_shuffled, number_rows
-from starling.session import WIDE_PLAN_SETTINGS, ensure_checkpoint_dir, session_conf
+from starling.session import NARROW_ROW_SETTINGS, ensure_checkpoint_dir, session_conf
 from starling.sources.tables import append, overwrite, table_exists
 
 # Tables of at most this many bytes are broadcast into a join; for larger ones
@@ -168,7 +168,7 @@ def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarS
         appended[dim.name], sizes[dim.name] = merge_dimension(spark, members[dim.name], dim, f"{model_dir}/{dim.name}")
     dims = {d.name: spark.read.parquet(f"{model_dir}/{d.name}") for d in spec.dimensions}
     fact = build_fact(clean, dims, spec)
-    with session_conf(spark, WIDE_PLAN_SETTINGS):
+    with session_conf(spark, NARROW_ROW_SETTINGS):
         overwrite(fact, f"{model_dir}/{spec.fact}")
     rows = [(d.name, sizes[d.name], appended[d.name]) for d in spec.dimensions]
     rows.append((spec.fact, spark.read.parquet(f"{model_dir}/{spec.fact}").count(), 0))
@@ -178,7 +178,7 @@ def load_star(spark: SparkSession, clean: DataFrame, model_dir: str, spec: StarS
 def build_fact(clean: DataFrame, dim_tables: dict, spec: StarSpec) -> DataFrame:
     """Fact rows: one per clean row, keys resolved, columns projected, ids 1..n."""
     projected = project_fact(resolve_keys(clean, dim_tables, spec), spec)
-    with session_conf(clean.sparkSession, WIDE_PLAN_SETTINGS):
+    with session_conf(clean.sparkSession, NARROW_ROW_SETTINGS):
         numbered = number_once_shuffled(projected, spec.fact_id)
     return numbered.select(spec.fact_id, *[n for n, _ in spec.fact_columns])
 
