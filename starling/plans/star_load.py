@@ -146,7 +146,8 @@ def crashes_by_year_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean attribute tuples the earlier load's dimensions lack, with the
     number of clean rows holding each."""
-    clean = clean_frame(spark, data_dir)
+    # Written, as each dimension reads them.
+    clean = write_clean(spark, data_dir, run_dir(spark, "new_dimension_members"), dict.fromkeys(a for d in STAR.dimensions for a in d.attributes))
     parts = []
     for d in STAR.dimensions:
         prev = sized_broadcast(previous_dimension(spark, data_dir, d.name).select(*d.attributes).distinct())
