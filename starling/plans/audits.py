@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from starling.functions.text import normalize_text
 from starling.plans import crash_schema as cs
+from starling.operators.cleaning import dedup_rows, one_per_key
 from starling.operators.profiling import missing, row_digest, value_text
 from starling.operators.star import sized_broadcast
 from starling.plans.ingest import raw_from_lines
 from starling.plans.inputs import csv_lines, raw_reports
-from starling.session import ensure_checkpoint_dir
+from starling.session import NARROW_ROW_SETTINGS, ensure_checkpoint_dir, session_conf
 
 KEY = ["source_file", "line_no"]
 # Reports of one crash follow each other by at most so many minutes.
@@ -25,7 +26,7 @@ SEVERITY_LEVELS = ("FATAL", "INCAPACITATING", "NON-INCAPACITATING", "POSSIBLE IN
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer with each (source_file, line_no) once (copies are identical)."""
-    return raw_reports(spark, data_dir).dropDuplicates(KEY)
+    return one_per_key(raw_reports(spark, data_dir), KEY)
 
 
 def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +79,14 @@ def delivery_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     before, missing values, and half the sum of differences in share over all values.
 
     Both sides are counted value by value in one shuffle, so a distance costs no join of rows."""
-    sides = {"history": distinct_lines(spark, data_dir), "delivery": raw_from_lines(csv_lines(spark, data_dir))}
+    sides = {"history": dedup_rows(raw_reports(spark, data_dir), KEY), "delivery": raw_from_lines(csv_lines(spark, data_dir))}
     types = {c: cs.RAW_SCHEMA[c].dataType for c in cs.PROFILED_COLUMNS}
     stacked = reduce(DataFrame.unionByName, [rows.select(F.lit(side == "history").cast("int").alias("h"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.when(~missing(c, types[c]), value_text(c, types[c])).alias("value")) for c in cs.PROFILED_COLUMNS])).alias("v"))
         for side, rows in sides.items()])
     ensure_checkpoint_dir(spark)
-    counts = stacked.groupBy("v.column", "v.value").agg(F.sum("h").alias("h"), F.sum(1 - F.col("h")).alias("d")).checkpoint(eager=True)
+    with session_conf(spark, NARROW_ROW_SETTINGS):
+        counts = stacked.groupBy("v.column", "v.value").agg(F.sum("h").alias("h"), F.sum(1 - F.col("h")).alias("d")).checkpoint(eager=True)
     columns = spark.createDataFrame([(c,) for c in cs.PROFILED_COLUMNS], "column string")
     # One row per column.
     totals = columns.join(counts.groupBy("column").agg(F.sum("h").alias("all_h"), F.sum("d").alias("all_d")), "column", "left")

@@ -3,9 +3,11 @@
 import pytest
 
 from starling.operators.star import build_dimension, number_members, resolve_keys
-from starling.plans import profiles, reports
+from starling.plans import audits, ingest, profiles, reports, star_load
 from starling.plans.clean import clean_frame
+from starling.plans.inputs import csv_lines
 from starling.plans.star_load import STAR
+from starling.sources.csv_lines import parse_lines
 
 
 def plan_of(df) -> str:
@@ -39,3 +41,16 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<damage:string>" in plan
     plan = plan_of(profiles.table_shape(spark, small_dir))
     assert "ReadSchema: struct<>" in plan
+
+
+def test_results_need_no_second_pass_over_raw_rows(spark, small_dir):
+    """Rows are cleaned or merged once and stored; what is returned only reads them."""
+    assert "Exchange" not in plan_of(ingest.append_new_deliveries(spark, small_dir))
+    for job in (reports.injury_factor_strength, star_load.new_dimension_members):
+        assert "crash_reports" not in plan_of(job(spark, small_dir))
+    assert "Aggregate" not in plan_of(star_load.star_roundtrip_check(spark, small_dir))
+
+
+def test_lines_are_sorted_only_after_they_met(spark, small_dir):
+    for lines in (audits.distinct_lines(spark, small_dir), parse_lines(csv_lines(spark, small_dir))):
+        assert "Sort" not in plan_of(lines).split("Exchange hashpartitioning(source_file")[1]
